@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..session import configure
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,6 +28,9 @@ class Tables:
     data_dir: str
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        configure(self.spark)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
