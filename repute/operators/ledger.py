@@ -12,7 +12,9 @@ Verdicts, first rule wins, in (created, message_id) order:
 7. ``credit``.
 
 A message is *marked* when its body holds 'added' or it is an already
-credited confirmation, so a rerun credits nothing.
+credited confirmation.  A credited confirmation also stands for the ack the
+bot posted under it, so its replies see their parent as acked: a rerun
+credits nothing.
 
 Rule 6 depends on earlier verdicts.  Instead of folding each tree in one task
 it is resolved in rounds over the whole candidate set: a candidate with no
@@ -118,9 +120,16 @@ def decide(messages: DataFrame, window: DataFrame, credits: DataFrame | None,
          .join(parents, "parent_id", "left"))
     with_marks = marked_ancestors(messages, marks(messages, credits)).select(
         F.col("message_id").alias("node"), F.lit(True).alias("has_mark"))
+    # A recorded credit stands for the ack posted under that confirmation, so a
+    # parent that is a credited confirmation counts as acked too.
+    parent_marks = with_marks
+    if credits is not None:
+        parent_marks = parent_marks.unionByName(
+            credits.select(F.col("confirmation_id").alias("node"),
+                           F.lit(True).alias("has_mark"))).distinct()
     c = (c.join(with_marks.withColumnRenamed("node", "confirmation_id")
                 .withColumnRenamed("has_mark", "acked"), "confirmation_id", "left")
-         .join(with_marks.withColumnRenamed("node", "parent_id")
+         .join(parent_marks.withColumnRenamed("node", "parent_id")
                .withColumnRenamed("has_mark", "parent_acked"), "parent_id", "left"))
     rule = (F.when(F.col("in_window").isNull() | F.coalesce(F.col("parent_body") == "", F.lit(True)),
                    F.lit(NO_PARENT))
