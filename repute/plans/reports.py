@@ -160,9 +160,26 @@ def search_trade_history(spark: SparkSession, data_dir: str, q: str | None = Non
     return rp.search_trade_history(t.messages, t.users, t.threads, q, scope, user, columns)
 
 
-def trade_history_page(spark: SparkSession, data_dir: str, user: str, column: str = "created",
-                       direction: str = "desc", page: int = 1, size: int = 20) -> DataFrame:
+def busiest_user(rows: DataFrame, *user_columns: str) -> str | None:
+    """The user named in the most rows of ``rows`` (ties: the smallest name).
+
+    One partial + final aggregate and a top-1 sort; only that one name
+    reaches the driver.
+    """
+    names = rows.select(F.explode(F.array(*user_columns)).alias("user_key"))
+    top = (names.filter(F.col("user_key").isNotNull()).groupBy("user_key").count()
+           .orderBy(F.col("count").desc(), F.col("user_key").asc()).first())
+    return top["user_key"] if top else None
+
+
+def trade_history_page(spark: SparkSession, data_dir: str, user: str | None = None,
+                       column: str = "created", direction: str = "desc", page: int = 1,
+                       size: int = 20) -> DataFrame:
+    """One page of a user's trade history; without a user, of the busiest trader."""
     t = _t(spark, data_dir)
+    if user is None:
+        user = busiest_user(tr.valid_trades(t.messages, t.users, t.threads),
+                            "poster", "confirmer") or ""
     return rp.trade_history_page(t.messages, t.users, t.threads, user, column, direction, page,
                                  size)
 
@@ -206,10 +223,13 @@ def open_trade_posts(spark: SparkSession, data_dir: str, user: str | None = None
     return au.open_trade_posts(t.messages, t.users, t.threads, user)
 
 
-def unconfirmed_trades_page(spark: SparkSession, data_dir: str, user: str,
+def unconfirmed_trades_page(spark: SparkSession, data_dir: str, user: str | None = None,
                             column: str = "created", direction: str = "desc", page: int = 1,
                             size: int = 20) -> DataFrame:
+    """One page of a user's open trade posts; without a user, of the busiest poster."""
     t = _t(spark, data_dir)
+    if user is None:
+        user = busiest_user(au.open_trade_posts(t.messages, t.users, t.threads), "poster") or ""
     return rp.unconfirmed_trades_page(t.messages, t.users, t.threads, user, column, direction,
                                       page, size)
 
