@@ -28,7 +28,7 @@ def dump_comments(thread_dumps: DataFrame, threads: DataFrame, keep=None) -> Dat
 def winning_comments(comments: DataFrame) -> DataFrame:
     """Per message_id the occurrence with the latest fetched_at, then highest dump_id."""
     fields = F.struct("parent_id", "author", "user_key", "thread_id", "body", "created",
-                      "raw_json", "dump_id", "fetched_at")
+                      "raw_json", "dump_id", "fetched_at", "depth")
     order = F.struct("fetched_at", "dump_id", "depth")
     return (comments.groupBy("message_id").agg(F.max_by(fields, order).alias("w"))
             .select("message_id", "w.*"))

@@ -65,36 +65,55 @@ def merge_displayed(displayed: DataFrame, labels: DataFrame, users: DataFrame,
             .unionByName(fresh))
 
 
-def run_credits(spark: SparkSession, data_dir: str, as_of=None, batch_id: int = 1,
-                store_dir: str | None = None) -> tuple[DataFrame, bool]:
-    """One whole credit run, published atomically; returns (credits added, published).
+def next_batch_id(credits: DataFrame) -> int:
+    """One more than the highest batch id in the ledger (1 for an empty ledger)."""
+    top = credits.agg(F.max("batch_id").alias("b")).first()["b"]
+    return 1 if top is None else int(top) + 1
 
-    Decisions, new ledger rows, the new flair table, rendered labels written
-    back as displayed flair and the outbox are written as one batch.  A batch
-    id already published adds nothing.
+
+def batch_recorded(credits: DataFrame, batch_id: int) -> bool:
+    return not credits.filter(F.col("batch_id") == batch_id).isEmpty()
+
+
+def credit_run_frames(t: Tables, as_of, batch_id: int) -> dict[str, DataFrame]:
+    """Every table a credit run changes, computed from the tables of ``t``.
+
+    Decisions feed five outputs, so they are computed once and checkpointed.
     """
-    store = open_store(spark, data_dir, store_dir)
-    if store.has_batch(batch_id):
-        return spark.createDataFrame([], _credit_schema()), False
-    t = store_tables(spark, store)
     displayed = _displayed(t)
-    decisions = lg.credit_decisions(t.messages, t.users, t.threads, t.credits, as_of)
-    # Decisions feed five outputs; compute them once for the whole batch.
-    decisions = lg._checkpoint(decisions)
+    decisions = lg._checkpoint(
+        lg.credit_decisions(t.messages, t.users, t.threads, t.credits, as_of))
     new_credits = lg.new_credit_rows(t.messages, decisions, batch_id, as_of)
     new_flair, labels = lg.apply_credits(decisions, t.flair, displayed, t.flair_overrides,
                                          t.threads, as_of)
-    previous = t.outbox if store.has("outbox") else None
+    previous = t.outbox if "outbox" in t._cache else None
     outbox = lg.action_outbox(decisions, labels, displayed, t.users, t.messages, t.threads,
                               previous)
-    all_outbox = outbox if previous is None else previous.unionByName(outbox)
-    published = store.publish(batch_id, {
+    return {
         "credits": t.credits.unionByName(new_credits),
         "flair": new_flair,
         "displayed_flair": merge_displayed(displayed, labels, t.users, as_of),
-        "outbox": all_outbox,
+        "outbox": outbox if previous is None else previous.unionByName(outbox),
         "decisions": decisions,
-    })
+    }
+
+
+def run_credits(spark: SparkSession, data_dir: str, as_of=None, batch_id: int | None = None,
+                store_dir: str | None = None, store=None) -> tuple[DataFrame, bool]:
+    """One whole credit run, published atomically; returns (credits added, published).
+
+    Decisions, new ledger rows, the new flair table, rendered labels written
+    back as displayed flair and the outbox are written as one batch.  A batch
+    id already published, or already present in the ledger, adds nothing.
+    Without a batch id the run takes the next one after the ledger's highest.
+    """
+    store = store or open_store(spark, data_dir, store_dir)
+    t = store_tables(spark, store)
+    if batch_id is None:
+        batch_id = next_batch_id(t.credits)
+    if store.has_batch(batch_id) or batch_recorded(t.credits, batch_id):
+        return spark.createDataFrame([], _credit_schema()), False
+    published = store.publish(batch_id, credit_run_frames(t, as_of, batch_id))
     added = store.read("credits").filter(F.col("batch_id") == batch_id).drop("credited_at")
     return added, published
 
@@ -104,7 +123,8 @@ def _credit_schema() -> str:
             "confirmer_key string, batch_id bigint")
 
 
-def credit_active_threads(spark: SparkSession, data_dir: str, as_of=None, batch_id: int = 1,
+def credit_active_threads(spark: SparkSession, data_dir: str, as_of=None,
+                          batch_id: int | None = None,
                           store_dir: str | None = None) -> DataFrame:
     """The hourly credit run; returns the ledger rows it added."""
     return run_credits(spark, data_dir, as_of, batch_id, store_dir)[0]

@@ -84,19 +84,22 @@ def _comment_columns(node: str = "node") -> list:
 
 
 def comment_levels(valid: DataFrame, keep=None, with_node: bool = False,
-                   storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+                   storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+                   hold: list | None = None) -> DataFrame:
     """Flatten valid dumps into one row per comment at any depth.
 
     ``keep`` is an optional predicate on a level's rows: a comment failing it
     is dropped together with its replies (used by the incremental sync).
     With ``with_node`` each row also carries its comment subtree as JSON text.
+    The persisted levels are appended to ``hold`` when given, so a long-lived
+    caller (a stream) can release them once the result is written.
     """
     level = valid.select("dump_id", "fetched_at", "thread_id",
                          F.explode("comments").alias("node"),
                          F.lit(None).cast("string").alias("parent_id"),
                          F.lit(0).alias("depth"))
     out = []
-    persisted = []
+    persisted = hold if hold is not None else []
     while True:
         level = level.select("*", *_comment_columns())
         if keep is not None:
@@ -116,7 +119,7 @@ def comment_levels(valid: DataFrame, keep=None, with_node: bool = False,
     if with_node:
         cols.append(F.to_json("node").alias("raw_json"))
     if not out:
-        return level.select("*", *_comment_columns()).select(*cols).limit(0)
+        return level.select(*cols).limit(0)
     flat = out[0].select(*cols)
     for lv in out[1:]:
         flat = flat.unionByName(lv.select(*cols))

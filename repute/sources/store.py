@@ -69,19 +69,38 @@ class TableStore:
             return
         self._append_manifest("seed", {n: table_path(data_dir, n) for n in names})
 
-    def publish(self, batch_id, frames: Mapping[str, DataFrame]) -> bool:
+    def seed_paths(self, tables: Mapping[str, str]) -> None:
+        """First manifest naming existing table folders or files, copied nowhere."""
+        if self.current():
+            return
+        self._append_manifest("seed", dict(tables))
+
+    def stage(self, batch_id, frames: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write the frames as new, not yet published versions; returns their folders.
+
+        A later ``publish`` of the same batch names them in its manifest.  A
+        staged folder that is never published is never read.
+        """
+        tag = uuid.uuid4().hex[:12]
+        paths = {}
+        for name, df in frames.items():
+            path = f"{self.root}/{name}/batch={_safe(batch_id)}-{tag}"
+            df.write.mode("errorifexists").parquet(path)
+            paths[name] = path
+        return paths
+
+    def publish(self, batch_id, frames: Mapping[str, DataFrame],
+                staged: Mapping[str, str] | None = None) -> bool:
         """Write the frames as new versions and publish them together.
 
+        ``staged`` names versions written before by ``stage`` for this batch.
         Returns False, writing nothing, when the batch id was published before.
         """
         if self.has_batch(batch_id):
             return False
         tables = self.current()
-        tag = uuid.uuid4().hex[:12]
-        for name, df in frames.items():
-            path = f"{self.root}/{name}/batch={batch_id}-{tag}"
-            df.write.mode("errorifexists").parquet(path)
-            tables[name] = path
+        tables.update(self.stage(batch_id, frames))
+        tables.update(staged or {})
         self._append_manifest(str(batch_id), tables)
         return True
 
@@ -89,3 +108,8 @@ class TableStore:
         seq = len(self._manifests())
         row = self.spark.createDataFrame([(seq, batch_id, tables)], MANIFEST_SCHEMA)
         row.coalesce(1).write.mode("append").json(self.manifest_path)
+
+
+def _safe(batch_id) -> str:
+    """A batch id as a folder-name part."""
+    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in str(batch_id))
