@@ -67,12 +67,13 @@ def render_values(values: DataFrame, displayed: DataFrame, threads: DataFrame,
                   overrides: DataFrame | None = None, sep: str = "::") -> DataFrame:
     """Labels for (user_key, value) rows in every active community.
 
-    ``values`` has ``user_key`` and a decimal ``value``.  The cross product is
-    with the list of active communities only, which is bounded by the threads
-    table, so it is broadcast.
+    ``values`` has ``user_key`` and a decimal ``value``.  Each row is expanded
+    over the sorted list of active communities, computed once as a scalar
+    subquery: a narrow ``explode`` per row, no join and no shuffle.
     """
-    communities = F.broadcast(active_communities(threads))
-    grid = values.crossJoin(communities)
+    communities = (active_communities(threads)
+                   .agg(F.array_sort(F.collect_set("community")).alias("c")).scalar())
+    grid = values.select("*", F.explode(communities).alias("community"))
     emoji = displayed_counts(displayed).select("community", "user_key", "emojis")
     rows = grid.join(emoji, ["community", "user_key"], "left")
     value = ft.plain_decimal("value")
@@ -178,12 +179,12 @@ def leaderboard_document_lines(board: DataFrame, user_key: str = "user_key") ->
     Sorting by (section, user_key) with a range partitioning lets each task
     write its slice, so the document is never assembled in one place.
     """
-    first = board.agg(F.min(user_key).alias("_first"))
+    first = board.agg(F.min(user_key)).scalar()
     entry = F.to_json(F.create_map(F.col("username"), F.col("trade_count")))
     entry = F.substring(entry, F.lit(2), F.length(entry) - 2)
-    entries = (board.crossJoin(F.broadcast(first))
+    entries = (board
                .select(F.lit(1).alias("section"), F.col(user_key).alias("key"),
-                       F.concat(F.when(F.col(user_key) == F.col("_first"), F.lit(""))
+                       F.concat(F.when(F.col(user_key) == first, F.lit(""))
                                 .otherwise(F.lit(",")), entry).alias("line")))
     spark = board.sparkSession
     ends = spark.createDataFrame([(0, "", "{"), (2, "", "}")], "section int, key string, line string")

@@ -39,7 +39,7 @@ from ..session import checkpoint_root
 from ..sources.tables import load_store_tables
 from .flair import displayed_counts, reconcile_counts, render_values
 from .scope import in_scope
-from .trees import ancestor_paths, drop_acked_chains, marked_ancestors
+from .trees import ancestor_paths, drop_acked_chains, marked_below
 
 NO_PARENT, SELF, NOT_TAGGED = "no_parent", "self", "not_tagged"
 ACKED, PARENT_ACKED, SUPERSEDED, CREDIT = "acked", "parent_acked", "superseded", "credit"
@@ -118,7 +118,12 @@ def decide(messages: DataFrame, window: DataFrame, credits: DataFrame | None,
     c = (candidates.select(F.col("message_id").alias("confirmation_id"), "parent_id",
                            F.col("user_key").alias("confirmer"), "created")
          .join(parents, "parent_id", "left"))
-    with_marks = marked_ancestors(messages, marks(messages, credits)).select(
+    # Only candidates and their parents are ever asked about, so the walk
+    # starts from them and goes down, never over the marks of older history.
+    asked = (c.select(F.col("confirmation_id").alias("message_id"))
+             .unionByName(c.filter(F.col("in_window")).select(F.col("parent_id")
+                                                             .alias("message_id"))))
+    with_marks = marked_below(messages, asked, marks(messages, credits)).select(
         F.col("message_id").alias("node"), F.lit(True).alias("has_mark"))
     # A recorded credit stands for the ack posted under that confirmation, so a
     # parent that is a credited confirmation counts as acked too.
@@ -269,7 +274,9 @@ def credit_single_thread(messages: DataFrame, users: DataFrame, threads: DataFra
     new_flair = store_values(flair, values, insert=False, touch=False)
     changed = values.join(flair.select("user_key"), "user_key", "left_semi")
     emojis = shown.select("user_key", "community", "emojis")
-    labels = (changed.crossJoin(F.broadcast(community)).join(emojis, ["user_key", "community"], "left")
+    name = community.agg(F.min("community")).scalar()
+    labels = (changed.withColumn("community", name).filter(F.col("community").isNotNull())
+              .join(emojis, ["user_key", "community"], "left")
               .select("user_key", "community",
                       ft.render_label(ft.half_up_int("value").cast("string"),
                                       F.coalesce("emojis", F.array().cast("array<string>")))

@@ -58,8 +58,8 @@ def sort_and_page(df: DataFrame, column: str, direction: str, page: int, size: i
                                  (F.row_number().over(Window.orderBy(*order)) + start)
                                  .cast("bigint"))
     pages = df.agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(size)))
-                   .cast("bigint").alias("total_pages"))
-    return positioned.crossJoin(F.broadcast(pages))
+                   .cast("bigint")).scalar()
+    return positioned.withColumn("total_pages", pages)
 
 
 def search_trade_history(messages: DataFrame, users: DataFrame, threads: DataFrame,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
@@ -93,9 +93,9 @@ def recent_messages(messages: DataFrame, as_of=None, hours: float | None = None,
     return messages.filter(bound)
 
 
-def latest_flair_update(flair: DataFrame) -> DataFrame:
-    """One row holding the latest non-null ``flair.updated`` (NULL when none)."""
-    return flair.agg(F.max("updated").alias("since"))
+def latest_flair_update(flair: DataFrame) -> Column:
+    """The latest non-null ``flair.updated`` (NULL when none), as a scalar subquery."""
+    return flair.agg(F.max("updated")).scalar()
 
 
 def messages_since_last_update(messages: DataFrame, threads: DataFrame,
@@ -103,7 +103,5 @@ def messages_since_last_update(messages: DataFrame, threads: DataFrame,
     """Active-thread messages created strictly after the latest stored flair update."""
     active = in_scope(messages, threads, "active").filter(F.col("created").isNotNull())
     since = latest_flair_update(flair)
-    # The global max is a single row: a broadcast nested-loop filter, no shuffle.
-    return (active.crossJoin(F.broadcast(since))
-            .filter(F.col("since").isNull() | (F.col("created") > F.col("since")))
-            .select(*messages.columns))
+    # The global max is computed once; the filter is then a plain predicate.
+    return active.filter(since.isNull() | (F.col("created") > since)).select(*messages.columns)

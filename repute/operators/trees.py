@@ -130,6 +130,19 @@ def marked_ancestors(messages: DataFrame, marked: DataFrame) -> DataFrame:
     return out.select(F.col("node").alias("message_id"))
 
 
+def marked_below(messages: DataFrame, roots: DataFrame, marked: DataFrame) -> DataFrame:
+    """Ids of the given roots that have at least one marked stored descendant.
+
+    ``roots`` has a column ``message_id`` (the nodes asked about) and
+    ``marked`` one of marked ids.  The walk goes down from the roots only, so
+    its work follows the size of their subtrees, not the number of marks in
+    the whole history.
+    """
+    pairs = walk_down(messages, roots.select(F.col("message_id").alias("ancestor_id")).distinct())
+    return (pairs.join(marked.select("message_id").distinct(), "message_id", "left_semi")
+            .select(F.col("ancestor_id").alias("message_id")).distinct())
+
+
 def prune_tree_since(messages: DataFrame, since=None) -> DataFrame:
     """Keep a comment only when it and every stored ancestor are newer than since.
 
