@@ -37,7 +37,7 @@ def apply_credits(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return new_flair
 
 
-def rendered_credit_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def credit_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, data_dir)
     decisions = lg.credit_decisions(t.messages, t.users, t.threads, t.credits, as_of)
     return lg.apply_credits(decisions, t.flair, _displayed(t), t.flair_overrides, t.threads,
