@@ -32,12 +32,13 @@ def _sorted_json_array(df: DataFrame, key: str) -> DataFrame:
                                   F.lit("]")).alias("replies")))
 
 
-def export_thread_dump(messages: DataFrame, threads: DataFrame, users: DataFrame) -> DataFrame:
-    """One nested JSON document per registered thread with stored top-level comments.
+def top_level_comments(messages: DataFrame, threads: DataFrame, users: DataFrame) -> DataFrame:
+    """Each stored top-level comment of a registered thread as JSON with its replies.
 
     Levels are built deepest first: each level's comments get their replies'
     text from one aggregate over the level below, so every comment is touched
-    once per level and no tree is gathered before its own level.
+    once per level and no tree is gathered before its own level.  Returns
+    (thread_id, has_time, created, message_id, json).
     """
     author = F.coalesce(F.col("username"), F.col("user_key"), F.lit(DELETED))
     named = (messages.join(users.select("user_key", "username"), "user_key", "left")
@@ -51,6 +52,7 @@ def export_thread_dump(messages: DataFrame, threads: DataFrame, users: DataFrame
              .unionByName(roots.withColumn("distance", F.lit(0))))
     max_depth = nodes.agg(F.max("distance")).first()[0] or 0
     children = None
+    level = None
     for d in range(max_depth, -1, -1):
         level = nodes.filter(F.col("distance") == d)
         if children is not None:
@@ -61,11 +63,55 @@ def export_thread_dump(messages: DataFrame, threads: DataFrame, users: DataFrame
         level = _node_json(level)
         if d > 0:
             children = _sorted_json_array(level, "parent_id")
-        else:
-            comments = _sorted_json_array(level, "thread_id")
+    return level.select("thread_id", F.col("created").isNotNull().alias("has_time"), "created",
+                        "message_id", "json")
+
+
+def _document_head(threads: DataFrame) -> DataFrame:
+    """(thread_id, thread_key, head): the document text up to the comment list."""
     head = F.to_json(F.struct(F.col("thread_key").alias("thread_id"),
                               F.col("name").alias("thread_title")))
-    doc = F.concat(F.substring(head, F.lit(1), F.length(head) - 1), F.lit(',"comments":'),
-                   F.col("replies"), F.lit("}"))
-    return (comments.join(threads.select("thread_id", "thread_key", "name"), "thread_id")
-            .select("thread_id", "thread_key", doc.alias("document")))
+    return threads.select("thread_id", "thread_key",
+                          F.concat(F.substring(head, F.lit(1), F.length(head) - 1),
+                                   F.lit(',"comments":')).alias("head"))
+
+
+def export_thread_dump(messages: DataFrame, threads: DataFrame, users: DataFrame) -> DataFrame:
+    """One nested JSON document per registered thread with stored top-level comments.
+
+    Each document is one row, so a thread's whole text meets in one task; to
+    publish threads of any size use ``thread_dump_lines``, whose lines many
+    tasks write in order.
+    """
+    comments = _sorted_json_array(top_level_comments(messages, threads, users), "thread_id")
+    return (comments.join(_document_head(threads), "thread_id")
+            .select("thread_id", "thread_key",
+                    F.concat("head", "replies", F.lit("}")).alias("document")))
+
+
+def thread_dump_lines(messages: DataFrame, threads: DataFrame, users: DataFrame) -> DataFrame:
+    """The documents of ``export_thread_dump`` as ordered lines, one comment per line.
+
+    Rows are (thread_id, section, has_time, created, message_id, line):
+    section 0 is the head with the opening '[', section 1 one top-level
+    comment each (every one but the first starts with ','), section 2 the
+    closing ']}'.  Sorted by those columns, each thread's lines concatenate to
+    its document, so a range-partitioned write spreads one thread over many
+    tasks and never gathers it.
+    """
+    comments = top_level_comments(messages, threads, users)
+    first = (comments.groupBy("thread_id")
+             .agg(F.min(F.struct("has_time", "created", "message_id")).alias("first")))
+    body = (comments.join(first, "thread_id")
+            .select("thread_id", F.lit(1).alias("section"), "has_time", "created", "message_id",
+                    F.concat(F.when(F.col("message_id") == F.col("first.message_id"),
+                                    F.lit("")).otherwise(F.lit(",")),
+                             F.col("json")).alias("line")))
+    used = _document_head(threads).join(first.select("thread_id"), "thread_id", "left_semi")
+    none = [F.lit(None).cast("boolean").alias("has_time"),
+            F.lit(None).cast("timestamp_ntz").alias("created"),
+            F.lit(None).cast("string").alias("message_id")]
+    heads = used.select("thread_id", F.lit(0).alias("section"), *none,
+                        F.concat("head", F.lit("[")).alias("line"))
+    tails = used.select("thread_id", F.lit(2).alias("section"), *none, F.lit("]}").alias("line"))
+    return heads.unionByName(body).unionByName(tails)

@@ -99,9 +99,20 @@ def export_thread_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(t.messages, t.threads, t.users)
 
 
-def write_thread_dumps(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write one JSON document per thread (a folder per thread id) and return them."""
-    docs = export_thread_dump(spark, data_dir)
-    docs.select("thread_id", "document").write.mode("errorifexists").partitionBy(
-        "thread_id").text(out_dir)
-    return docs
+def write_thread_dumps(spark: SparkSession, data_dir: str, out_dir: str,
+                       shards: int | None = None) -> str:
+    """Write one JSON document per thread: folder ``thread_id=<id>`` of ordered parts.
+
+    Concatenating a thread folder's part files in name order gives its
+    document.  Lines are range-partitioned on the document order, so a large
+    thread is written by many tasks and no task holds a whole thread.
+    """
+    from ..operators.export import thread_dump_lines
+    t = Tables(spark, data_dir)
+    lines = thread_dump_lines(t.messages, t.threads, t.users)
+    order = ["thread_id", "section", "has_time", "created", "message_id"]
+    n = shards or spark.sparkContext.defaultParallelism
+    (lines.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .select("thread_id", "line").write.mode("errorifexists").partitionBy("thread_id")
+     .text(out_dir))
+    return out_dir
