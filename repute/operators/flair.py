@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import flair_text as ft
 from ..functions import text as tx
+from ..session import checkpoint_root
 from ..sources.tables import load_store_tables
 
 COUNT = ft.COUNT_TYPE
@@ -130,24 +131,29 @@ def _board(flair: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def global_rank(df: DataFrame, count: str = "trade_count", name: str = "user_key",
-                prefix_chars: int = 2) -> DataFrame:
-    """Dense 1..n positions by (count desc, name asc) without a single-partition sort.
-
-    Rows are grouped by (count, name prefix); a small table of group sizes
-    gives each group its offset, and positions inside a group come from a
-    window over that group only.  Prefix order agrees with name order, so the
-    result equals a global row_number.
+                parts: int | None = None) -> DataFrame:
+    """Positions 1..n by (count desc, name asc) without a single-partition sort.
+
+    ``name`` must be unique.  Rows are range-partitioned on the sort key, which
+    balances partitions however skewed the counts are (thousands of users
+    share a count of 0); each partition numbers its own rows, and a table of
+    partition sizes (one row per partition, so its size is bounded by
+    ``parts``) gives each partition its offset.  The partitioned rows are
+    checkpointed, so the partition ids stay fixed if a task is recomputed.
     """
-    keyed = df.withColumn("_prefix", F.substring(F.col(name), 1, prefix_chars))
-    sizes = keyed.groupBy(count, "_prefix").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col(count).desc(), F.col("_prefix").asc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(count, "_prefix",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = F.row_number().over(Window.partitionBy(count, "_prefix").orderBy(F.col(name)))
-    return (keyed.join(offsets, [count, "_prefix"], "inner")
+    spark = df.sparkSession
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(count).desc(), F.col(name).asc()]
+    checkpoint_root(spark)
+    keyed = (df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+             .checkpoint(eager=True))
+    sizes = keyed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (keyed.join(F.broadcast(offsets), "_part", "inner")
             .withColumn("rank", (F.col("_offset") + inside).cast("bigint"))
-            .drop("_prefix", "_offset"))
+            .drop("_part", "_offset"))
 
 
 def leaderboard(flair: DataFrame, users: DataFrame, search: str | None = None,
