@@ -39,7 +39,7 @@ from ..session import checkpoint_root
 from ..sources.tables import load_store_tables
 from .flair import displayed_counts, reconcile_counts, render_values
 from .scope import in_scope
-from .trees import ancestor_paths, drop_acked_chains, marked_below
+from .trees import ancestor_paths, drop_acked_chains, marked_ancestors, marked_below
 
 NO_PARENT, SELF, NOT_TAGGED = "no_parent", "self", "not_tagged"
 ACKED, PARENT_ACKED, SUPERSEDED, CREDIT = "acked", "parent_acked", "superseded", "credit"
@@ -297,7 +297,7 @@ def review_confirmations(messages: DataFrame, threads: DataFrame, flair: DataFra
                     F.col("user_key").alias("confirmer"), F.col("body").alias("confirmation_body"),
                     "thread_id")
             .join(parents, "parent_id", "inner")
-            .filter((F.col("poster") != F.col("confirmer"))
+            .filter(~F.col("poster").eqNullSafe(F.col("confirmer"))
                     & F.coalesce(F.lower("post_body").contains(F.lower("confirmer")), F.lit(False)))
             .join(acked.withColumnRenamed("message_id", "confirmation_id"), "confirmation_id",
                   "left_anti")
