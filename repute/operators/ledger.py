@@ -97,10 +97,12 @@ def _resolve_superseded(messages: DataFrame, eligible: DataFrame) -> DataFrame:
         judged = _checkpoint(judged.withColumn("verdict", verdict))
         done = judged.filter(F.col("verdict").isNotNull()).select("confirmation_id", "verdict", "k")
         decided.append(done.select("confirmation_id", "verdict"))
-        credited = _checkpoint(credited.unionByName(
-            done.filter(F.col("verdict") == CREDIT).select("confirmation_id", "k")))
-        todo = _checkpoint(judged.filter(F.col("verdict").isNull())
-                           .select("confirmation_id", "parent_id", "k"))
+        # Both are filters of the checkpointed round, so their lineage stays a
+        # scan of checkpoint files however many rounds run.
+        credited = credited.unionByName(
+            done.filter(F.col("verdict") == CREDIT).select("confirmation_id", "k"))
+        todo = (judged.filter(F.col("verdict").isNull())
+                .select("confirmation_id", "parent_id", "k"))
     out = eligible.limit(0).select("confirmation_id", F.lit(CREDIT).alias("verdict"))
     for d in decided:
         out = out.unionByName(d)

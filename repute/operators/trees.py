@@ -195,10 +195,13 @@ def ancestor_paths(messages: DataFrame, ids: DataFrame) -> DataFrame:
               .join(stored, "node", "left_semi"))
         checkpoint_root(up.sparkSession)
         up = up.checkpoint(eager=True)
-        if up.isEmpty():
-            break
-        if not up.filter(F.col("node") == F.col("message_id")).isEmpty():
+        stats = up.agg(F.count(F.lit(1)).alias("n"),
+                       F.sum((F.col("node") == F.col("message_id")).cast("int"))
+                       .alias("loops")).first()
+        if stats["loops"]:
             raise CycleError("parent pointers form a cycle")
+        if stats["n"] == 0:
+            break
         levels.append(up)
         frontier = up
     allp = levels[0]
