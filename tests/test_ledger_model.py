@@ -8,11 +8,12 @@ the way the hourly script works, one confirmation at a time.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from repute.plans import ledger
+from repute.plans import ledger, reports
 
 AS_OF = datetime(2024, 4, 1)
 
@@ -21,7 +22,14 @@ def _rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def sequential_verdicts(data_dir: str, as_of: datetime = AS_OF, days: int = 10) -> dict:
+def sequential_verdicts(data_dir: str, as_of: datetime = AS_OF, days: int | None = 10,
+                        thread_id: int | None = None,
+                        words: tuple[str, ...] = ("confirm", "received")) -> dict:
+    """Verdict per candidate, deciding candidates one at a time in time order.
+
+    By default the window is the last ``days`` calendar days of active threads;
+    with ``thread_id`` it is every message of that thread, at any time.
+    """
     messages = _rows(data_dir, "messages")
     known = {u["user_key"] for u in _rows(data_dir, "users")}
     active = {t["thread_id"] for t in _rows(data_dir, "threads") if t["active"]}
@@ -47,13 +55,18 @@ def sequential_verdicts(data_dir: str, as_of: datetime = AS_OF, days: int = 10)
                 stack.extend(children.get(x, []))
         return seen
 
-    window = {m["message_id"]: m for m in messages
-              if m["user_key"] in known and m["thread_id"] in active
-              and m["created"] is not None and m["created"] >= start}
+    if thread_id is not None:
+        window = {m["message_id"]: m for m in messages
+                  if m["user_key"] in known and m["thread_id"] == thread_id}
+    else:
+        window = {m["message_id"]: m for m in messages
+                  if m["user_key"] in known and m["thread_id"] in active
+                  and m["created"] is not None and m["created"] >= start}
     candidates = sorted(
         (m for m in window.values() if parent_of(m)
-         and any(w in (m["body"] or "").lower() for w in ("confirm", "received"))),
-        key=lambda m: (m["created"], m["message_id"]))
+         and any(w in (m["body"] or "").lower() for w in words)),
+        key=lambda m: (m["created"] is not None, m["created"] or datetime.min,
+                       m["message_id"]))
     credited: set[str] = set()
     out = {}
     for c in candidates:
@@ -86,3 +99,31 @@ def test_verdicts_match_the_sequential_model(spark, data_root, folder):
     assert any(v[3] == "superseded" for v in expected.values())
     wrong = {k: (got.get(k), v) for k, v in expected.items() if got.get(k) != v}
     assert not wrong and set(got) == set(expected), list(wrong.items())[:5]
+
+
+def test_single_thread_credit(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    threads = _rows(data_dir, "threads")
+    mega = min(t["thread_id"] for t in threads
+               if t["active"] and (t["name"] or "").startswith("Evergreen"))
+    community = next(t["community"] for t in threads if t["thread_id"] == mega)
+    verdicts = sequential_verdicts(data_dir, thread_id=mega, words=("confirm",))
+    k: dict = {}
+    for _, poster, confirmer, verdict in verdicts.values():
+        if verdict == "credit":
+            for u in (poster, confirmer):
+                k[u] = k.get(u, 0) + 1
+    assert k
+    shown = {r["user_key"]: r["trades"] for r in reports.displayed_counts(spark, data_dir)
+             .filter(f"community = '{community}'").collect()}
+    expected = {}
+    for f in _rows(data_dir, "flair"):
+        count = f["trade_count"]
+        if f["user_key"] in k:
+            stored = Decimal(count if count is not None and count > 0 else 0)
+            top = max(stored, shown.get(f["user_key"], stored))
+            count = int((top + k[f["user_key"]]).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+        expected[f["user_key"]] = (f["flair_text"], count, f["emojis"], f["updated"])
+    got = {r["user_key"]: (r["flair_text"], r["trade_count"], r["emojis"], r["updated"])
+           for r in ledger.credit_single_thread(spark, data_dir).collect()}
+    assert got == expected
