@@ -6,6 +6,11 @@ proportional to the number of (ancestor, descendant) pairs, i.e. to the sum of
 depths, never to pairs of siblings.  Levels are checkpointed into the folder of
 ``spark.checkpoint.dir`` so a lost executor recomputes at most one level and
 the plan does not grow with depth.  A parent cycle is reported, not looped on.
+
+Membership in the stored set is tested with an inner join on the (unique)
+message id rather than a semi-join: the planner may then broadcast the small
+frontier and stream the stored ids, instead of shuffling every stored id at
+each level.
 """
 
 from __future__ import annotations
@@ -50,7 +55,7 @@ def walk_down(messages: DataFrame, roots: DataFrame, keep=None,
     """
     edges = child_edges(messages if keep is None else messages.filter(keep))
     stored = messages.select(F.col("message_id").alias("ancestor_id"))
-    frontier = (roots.select("ancestor_id").join(stored, "ancestor_id", "left_semi")
+    frontier = (roots.select("ancestor_id").join(stored, "ancestor_id", "inner")
                 .select("ancestor_id", F.col("ancestor_id").alias("message_id"),
                         F.lit(0).alias("distance")))
     levels = []
@@ -104,14 +109,14 @@ def marked_ancestors(messages: DataFrame, marked: DataFrame) -> DataFrame:
     parents = messages.select(F.col("message_id").alias("node"), "parent_id")
     stored = messages.select(F.col("message_id").alias("node"))
     frontier = (marked.select(F.col("message_id").alias("node"))
-                .join(stored, "node", "left_semi").distinct())
+                .join(stored, "node", "inner").distinct())
     found = []
     seen = 0
     while True:
         up = (frontier.join(parents, "node", "inner")
               .filter(tx.is_reply("parent_id"))
               .select(F.col("parent_id").alias("node"))
-              .join(stored, "node", "left_semi").distinct())
+              .join(stored, "node", "inner").distinct())
         for f in found:
             up = up.join(f, "node", "left_anti")
         checkpoint_root(up.sparkSession)
@@ -184,7 +189,7 @@ def ancestor_paths(messages: DataFrame, ids: DataFrame) -> DataFrame:
     parents = messages.select(F.col("message_id").alias("node"), "parent_id")
     stored = messages.select(F.col("message_id").alias("node"))
     start = ids.select("message_id").join(
-        stored.withColumnRenamed("node", "message_id"), "message_id", "left_semi")
+        stored.withColumnRenamed("node", "message_id"), "message_id", "inner")
     frontier = start.select("message_id", F.col("message_id").alias("node"),
                             F.lit(0).alias("distance"))
     levels = [frontier]
@@ -192,7 +197,7 @@ def ancestor_paths(messages: DataFrame, ids: DataFrame) -> DataFrame:
         up = (frontier.join(parents, "node", "inner").filter(tx.is_reply("parent_id"))
               .select("message_id", F.col("parent_id").alias("node"),
                       (F.col("distance") + 1).alias("distance"))
-              .join(stored, "node", "left_semi"))
+              .join(stored, "node", "inner"))
         checkpoint_root(up.sparkSession)
         up = up.checkpoint(eager=True)
         stats = up.agg(F.count(F.lit(1)).alias("n"),
