@@ -66,9 +66,9 @@ def stream_displayed_flair(spark: SparkSession, data_dir: str, store_dir: str |
                            trigger: str = AVAILABLE_NOW) -> DataFrame:
     """Stream flair pages into the current displayed flair table and return it."""
     store = _store(spark, store_dir, "displayed")
-    stream = table_stream(spark, data_dir, "flair_pages", schemas.FLAIR_PAGES, files_per_batch)
-    run_stream(stream, store, "displayed", fs.merge_flair_page_batch,
-               f"{store.root}/_checkpoints/displayed", trigger)
+    pages = table_stream(spark, data_dir, "flair_pages", schemas.FLAIR_PAGES, files_per_batch)
+    run_stream(fs.entry_winner_stream(pages), store, "displayed", fs.upsert_changed_pairs,
+               f"{store.root}/_checkpoints/displayed", trigger, output_mode="update")
     if not store.has("displayed_flair"):
         return spark.createDataFrame([], schemas.DISPLAYED_FLAIR)
     return store.read("displayed_flair")

@@ -66,11 +66,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructTy
 
 def run_stream(stream: DataFrame, store: TableStore, job: str,
                merge: Callable[[TableStore, DataFrame, str], None], checkpoint: str,
-               trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+               trigger: str = AVAILABLE_NOW, output_mode: str = "append") -> StreamingQuery:
     """Start ``stream`` into ``merge(store, batch, key)``; wait when catching up.
 
     ``trigger`` is ``available_now`` (process what has landed, then stop: the
     hourly worker's call) or a processing-time interval such as ``1 hour``.
+    A stream that aggregates runs in ``update`` mode: each micro-batch then
+    carries the keys whose aggregate changed.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +80,7 @@ def run_stream(stream: DataFrame, store: TableStore, job: str,
         if not store.has_batch(key):
             merge(store, batch, key)
 
-    writer = (stream.writeStream.foreachBatch(handle)
+    writer = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).queryName(job))
     if trigger == AVAILABLE_NOW:
         query = writer.trigger(availableNow=True).start()

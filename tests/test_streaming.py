@@ -108,10 +108,17 @@ def test_flair_stream_ignores_late_older_pages(spark, sf001, scratch):
     for i in range(table.num_rows):
         pq.write_table(table.slice(i, 1), f"{landing}/page-{i:03d}.parquet")
     tables = _folder_with(sf001, scratch, flair_pages=landing)
-    got = streams.stream_displayed_flair(spark, tables, store_dir=f"{scratch}/store",
-                                         files_per_batch=2)
+    store_dir = f"{scratch}/store"
+    got = streams.stream_displayed_flair(spark, tables, store_dir=store_dir, files_per_batch=2)
     expected = reports.latest_displayed_flair(spark, sf001)
     assert table_rows(got) == table_rows(expected.select(*got.columns))
+    store = TableStore(spark, store_dir)
+    batches = store.batches()
+    assert len(batches) > 2
+    again = streams.stream_displayed_flair(spark, tables, store_dir=store_dir,
+                                           files_per_batch=2)
+    assert store.batches() == batches, "a restart applied a micro-batch again"
+    assert table_rows(again) == table_rows(got)
 
 
 def test_credit_stream_credits_each_confirmation_once(spark, sf001, scratch):
