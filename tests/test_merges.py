@@ -66,3 +66,46 @@ def test_decrement_counts(spark, data_root):
         if new >= 0:
             expected[u] = int(new.quantize(Decimal(1), rounding=ROUND_HALF_UP))
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_import_flair_snapshot(spark, data_root, folder):
+    import json
+    import re
+    from datetime import datetime
+
+    data_dir = f"{data_root}/{folder}"
+    community = "cardswap"
+    entries = [r.asDict() for r in reports.latest_displayed_flair(spark, data_dir)
+               .filter(f"community = '{community}'").collect()]
+    users = {u["user_key"] for u in pq.read_table(f"{data_dir}/users.parquet").to_pylist()}
+    flair = {f["user_key"]: f for f in pq.read_table(f"{data_dir}/flair.parquet").to_pylist()}
+    known = [e for e in entries if e["user_key"] in users]
+    assert known
+
+    def count(label):
+        m = re.search(r"Trades\s*:?\s*([0-9]+)", label, re.IGNORECASE)
+        n = int(m.group(1)) if m else 0
+        return n if n < 2 ** 31 else 0
+
+    def emojis(label):
+        return re.findall(r":([^\W]+?):", label)
+
+    as_of = datetime(2024, 4, 1)
+    expected = {u: (f["flair_text"], f["trade_count"], f["emojis"], f["updated"])
+                for u, f in flair.items()}
+    for e in known:
+        old = flair.get(e["user_key"])
+        text = old["flair_text"] if old else e["flair_text"]
+        expected[e["user_key"]] = (text, count(e["flair_text"]), emojis(e["flair_text"]), as_of)
+    store = tempfile.mkdtemp(prefix="snapshot-") + "/store"
+    got = {}
+    for r in ingest.import_flair_snapshot(spark, data_dir, community, store_dir=store).collect():
+        e = r["emojis"]
+        if r["user_key"] in {k["user_key"] for k in known}:
+            e = json.loads(e)
+        got[r["user_key"]] = (r["flair_text"], r["trade_count"], e, r["updated"])
+    assert got == expected
+    rejects = spark.read.parquet(TableStore(spark, store).current()["flair_rejects"])
+    assert {r["user_key"] for r in rejects.collect()} == \
+        {e["user_key"] for e in entries if e["user_key"] not in users}
