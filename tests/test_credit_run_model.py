@@ -72,3 +72,19 @@ def test_credit_run_outputs(spark, data_root, folder):
                .filter("kind = 'reply'").collect()}
     assert replies == {(threads.get(messages[r["confirmation_id"]]["thread_id"]),
                         r["confirmation_id"]) for r in credited}
+
+
+def test_outbox_sets_only_changed_labels_with_stable_ids(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    labels = {(r["user_key"], r["community"]): r["flair_text"]
+              for r in ledger.credit_labels(spark, data_dir).collect()}
+    shown = {(r["user_key"], r["community"]): r["flair_text"]
+             for r in reports.latest_displayed_flair(spark, data_dir).collect()}
+    names = {u["user_key"]: u["username"] for u in _rows(data_dir, "users")}
+    want = {(c, names.get(u, u), text) for (u, c), text in labels.items()
+            if shown.get((u, c)) != text}
+    first = ledger.action_outbox(spark, data_dir).filter("kind = 'set_flair'").collect()
+    assert want and {(r["community"], r["target"], r["text"]) for r in first} == want
+    second = ledger.action_outbox(spark, data_dir).filter("kind = 'set_flair'").collect()
+    assert sorted(r["action_id"] for r in first) == sorted(r["action_id"] for r in second)
+    assert len({r["action_id"] for r in first}) == len(first)
