@@ -179,3 +179,30 @@ def recent_non_ack_messages(messages: DataFrame, threads: DataFrame, as_of=None,
             .join(_urls(threads), "thread_id", "left")
             .select("message_id", tx.link("url", "message_id").alias("link"), "created"))
     return _first(rows, limit)
+
+
+def thread_health(messages: DataFrame, users: DataFrame, threads: DataFrame) -> DataFrame:
+    """Per registered thread and day: posts, confirmations, acks and still-open posts.
+
+    A thread whose confirmations keep coming while its acks stop is one the
+    bot has stopped serving.  Every stored message of a registered thread
+    counts once, on the day it was created (NULL for messages without a
+    time); open posts are those ``open_trade_posts`` lists.  One partial +
+    final aggregate on (thread, day), so a hot thread is combined map-side.
+    """
+    open_ids = (open_trade_posts(messages, users, threads)
+                .select("message_id", F.lit(1).alias("open_post")))
+    flags = (in_scope(messages, threads, "registered")
+             .join(open_ids, "message_id", "left")
+             .select("thread_id", F.to_date("created").alias("day"),
+                     tx.is_top_level().cast("int").alias("post"),
+                     (tx.is_reply() & tx.is_confirmation()).cast("int").alias("confirmation"),
+                     tx.is_ack().cast("int").alias("ack"),
+                     F.coalesce("open_post", F.lit(0)).alias("open_post")))
+    counts = flags.groupBy("thread_id", "day").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("post").alias("posts"),
+        F.sum("confirmation").alias("confirmations"), F.sum("ack").alias("acks"),
+        F.sum("open_post").alias("open_posts"))
+    return (counts.join(threads.select("thread_id", "community"), "thread_id", "left")
+            .select("thread_id", "community", "day", "messages", "posts", "confirmations",
+                    "acks", "open_posts"))

@@ -234,6 +234,11 @@ def unconfirmed_trades_page(spark: SparkSession, data_dir: str, user: str | None
                                       page, size)
 
 
+def thread_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return au.thread_health(t.messages, t.users, t.threads)
+
+
 def replies_outside_ack_chain(spark: SparkSession, data_dir: str, as_of=None, hours: float = 48,
                               scope: Scope = "active", limit: int | None = 10_000) -> DataFrame:
     t = _t(spark, data_dir)
