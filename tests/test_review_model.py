@@ -117,8 +117,9 @@ def review_rows(data_dir: str) -> dict:
 def review_input(data_dir: str, latest: datetime) -> str:
     """A copy of the table folder built for reviewing.
 
-    The stored tables were last updated at the end of the data, which leaves
-    no batch to review, so flair update times are pulled back to ``latest``.
+    The stored tables were last updated in the final hour of the data, which
+    leaves no confirmation to review, so flair update times are pulled back
+    to ``latest``.
     Stored and displayed counts rarely agree in the data, so every other user
     whose label shows a whole count gets that count stored (the first
     community by name), which puts some reviewed trades in sync.
