@@ -217,3 +217,17 @@ def count_drift(effective: DataFrame, flair: DataFrame, reconciled: DataFrame) -
             .select("user_key", "effective_count", "stored_count", "highest",
                     (F.coalesce("stored_count", F.lit(0)).cast("bigint")
                      - F.coalesce("effective_count", F.lit(0))).cast("bigint").alias("drift")))
+
+
+def stale_flair(flair: DataFrame) -> DataFrame:
+    """Stored flair rows whose label text no longer reads to the stored count.
+
+    The label is read as the snapshot import reads it (integer after
+    'Trades', 0 when absent); a NULL stored count counts as 0.  Rows without
+    a label are not listed.  These labels need rewriting on the site.
+    """
+    label_count = ft.snapshot_count("flair_text")
+    stored = F.coalesce(F.col("trade_count"), F.lit(0))
+    return (flair.filter(F.col("flair_text").isNotNull() & (label_count != stored))
+            .select("user_key", "flair_text", label_count.alias("label_count"),
+                    "trade_count"))

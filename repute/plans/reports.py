@@ -346,3 +346,7 @@ def count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     effective = tr.effective_trade_counts(t.messages, t.users, t.threads)
     reconciled = fl.reconcile_counts(t.flair, _displayed(t), t.threads)
     return fl.count_drift(effective, t.flair, reconciled)
+
+
+def stale_flair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fl.stale_flair(_t(spark, data_dir).flair)

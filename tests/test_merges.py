@@ -109,3 +109,22 @@ def test_import_flair_snapshot(spark, data_root, folder):
     rejects = spark.read.parquet(TableStore(spark, store).current()["flair_rejects"])
     assert {r["user_key"] for r in rejects.collect()} == \
         {e["user_key"] for e in entries if e["user_key"] not in users}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stale_flair(spark, data_root, folder):
+    import re
+
+    data_dir = f"{data_root}/{folder}"
+
+    def count(label):
+        m = re.search(r"Trades\s*:?\s*([0-9]+)", label, re.IGNORECASE)
+        n = int(m.group(1)) if m else 0
+        return n if n < 2 ** 31 else 0
+
+    want = {f["user_key"]: (count(f["flair_text"]), f["trade_count"])
+            for f in pq.read_table(f"{data_dir}/flair.parquet").to_pylist()
+            if f["flair_text"] is not None and count(f["flair_text"]) != (f["trade_count"] or 0)}
+    got = {r["user_key"]: (r["label_count"], r["trade_count"])
+           for r in reports.stale_flair(spark, data_dir).collect()}
+    assert want and got == want

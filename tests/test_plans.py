@@ -22,7 +22,7 @@ REPORTS = [
     "flatten_comment_tree", "read_reply_list", "latest_displayed_flair", "snapshot_counts",
     "displayed_counts", "reconcile_counts", "render_flair", "preview_flair",
     "resolve_overrides", "user_profiles", "leaderboard", "publish_leaderboard",
-    "backfill_flair", "count_drift", "thread_health",
+    "backfill_flair", "count_drift", "thread_health", "stale_flair",
 ]
 LEDGER = ["credit_decisions", "apply_credits", "credit_labels", "action_outbox",
           "credit_single_thread", "review_confirmations", "credit_if_in_sync",
