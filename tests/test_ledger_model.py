@@ -12,6 +12,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from repute.plans import ledger, reports
 
@@ -25,16 +27,24 @@ def _rows(data_dir: str, name: str) -> list[dict]:
 def sequential_verdicts(data_dir: str, as_of: datetime = AS_OF, days: int | None = 10,
                         thread_id: int | None = None,
                         words: tuple[str, ...] = ("confirm", "received")) -> dict:
+    """Verdict per candidate of the tables in ``data_dir`` (see ``model_verdicts``)."""
+    return model_verdicts(_rows(data_dir, "messages"),
+                          {u["user_key"] for u in _rows(data_dir, "users")},
+                          {t["thread_id"] for t in _rows(data_dir, "threads") if t["active"]},
+                          {c["confirmation_id"] for c in _rows(data_dir, "credits")},
+                          as_of, days, thread_id, words)
+
+
+def model_verdicts(messages: list[dict], known: set, active: set, credited_before: set,
+                   as_of: datetime = AS_OF, days: int | None = 10,
+                   thread_id: int | None = None,
+                   words: tuple[str, ...] = ("confirm", "received")) -> dict:
     """Verdict per candidate, deciding candidates one at a time in time order.
 
     By default the window is the last ``days`` calendar days of active threads;
     with ``thread_id`` it is every message of that thread, at any time.
     """
-    messages = _rows(data_dir, "messages")
-    known = {u["user_key"] for u in _rows(data_dir, "users")}
-    active = {t["thread_id"] for t in _rows(data_dir, "threads") if t["active"]}
-    credited_before = {c["confirmation_id"] for c in _rows(data_dir, "credits")}
-    start = datetime(as_of.year, as_of.month, as_of.day) - timedelta(days=days)
+    start = datetime(as_of.year, as_of.month, as_of.day) - timedelta(days=days or 0)
 
     def parent_of(m):
         return m["parent_id"] or None
@@ -127,3 +137,50 @@ def test_single_thread_credit(spark, data_root):
     got = {r["user_key"]: (r["flair_text"], r["trade_count"], r["emojis"], r["updated"])
            for r in ledger.credit_single_thread(spark, data_dir).collect()}
     assert got == expected
+
+
+# Made-up forests for the property test: a few users, bodies built from the
+# words the rules look at, parents among earlier messages (or none, or a
+# message that is not stored), times inside and outside the ten-day window.
+USERS = ["alice", "bob", "carol", "[deleted]"]
+BODIES = ["Traded with u/bob", "confirmed", "Confirm!", "received, thanks", "Added!",
+          "not confirmed", "hello", "", None, "u/alice confirmed, added"]
+
+
+@st.composite
+def forests(draw):
+    n = draw(st.integers(min_value=1, max_value=40))
+    rows = []
+    for i in range(n):
+        parent = draw(st.one_of(st.none(), st.just(""), st.just("gone"),
+                                st.sampled_from([f"m{j}" for j in range(i)] or ["gone"])))
+        day = draw(st.integers(min_value=15, max_value=31))
+        rows.append({"message_id": f"m{i}", "parent_id": parent,
+                     "user_key": draw(st.sampled_from(USERS + [None, "stranger"])),
+                     "thread_id": draw(st.sampled_from([1, 1, 1, 2])),
+                     "body": draw(st.sampled_from(BODIES)),
+                     "created": datetime(2024, 3, day, draw(st.integers(0, 23)),
+                                         draw(st.integers(0, 1))),
+                     "raw_json": None})
+    credited = draw(st.sets(st.sampled_from([r["message_id"] for r in rows]), max_size=3))
+    return rows, credited
+
+
+@settings(max_examples=8, deadline=None)
+@given(forests())
+def test_verdicts_on_generated_forests(spark, forest):
+    from repute import schemas
+    from repute.operators import ledger as lg
+
+    rows, credited = forest
+    messages = spark.createDataFrame(rows, schemas.MESSAGES)
+    users = spark.createDataFrame([(u, u.title(), 0) for u in USERS], schemas.USERS)
+    threads = spark.createDataFrame(
+        [(1, "t1", "cards", "https://forum.example/t1/", "Trades", "{}", True),
+         (2, "t2", "old", "https://forum.example/t2/", "Old", "{}", False)], schemas.THREADS)
+    credits = spark.createDataFrame(
+        [(c, "x", [c], "a", "b", 1, datetime(2024, 3, 1)) for c in sorted(credited)],
+        schemas.CREDITS)
+    got = {r["confirmation_id"]: (r["parent_id"], r["poster"], r["confirmer"], r["verdict"])
+           for r in lg.credit_decisions(messages, users, threads, credits, AS_OF).collect()}
+    assert got == model_verdicts(rows, set(USERS), {1}, set(credited))
