@@ -39,7 +39,7 @@ from ..session import checkpoint_root
 from ..sources.tables import load_store_tables
 from .flair import displayed_counts, reconcile_counts, render_values
 from .scope import in_scope
-from .trees import ancestor_paths, drop_acked_chains, marked_ancestors, marked_below
+from .trees import ancestor_paths, drop_acked_chains, marked_ancestors, walk_down
 
 NO_PARENT, SELF, NOT_TAGGED = "no_parent", "self", "not_tagged"
 ACKED, PARENT_ACKED, SUPERSEDED, CREDIT = "acked", "parent_acked", "superseded", "credit"
@@ -121,15 +121,21 @@ def decide(messages: DataFrame, window: DataFrame, credits: DataFrame | None,
                            F.col("user_key").alias("confirmer"), "created")
          .join(parents, "parent_id", "left"))
     # Only candidates and their parents are ever asked about, so the walk
-    # starts from them and goes down, never over the marks of older history.
-    asked = (c.select(F.col("confirmation_id").alias("message_id"))
-             .unionByName(c.filter(F.col("in_window")).select(F.col("parent_id")
-                                                             .alias("message_id"))))
-    with_marks = marked_below(messages, asked, marks(messages, credits)).select(
-        F.col("message_id").alias("node"), F.lit(True).alias("has_mark"))
+    # starts from the parents in the window and goes down, never over the
+    # marks of older history.  A candidate's own descendants are the rows
+    # whose path leaves its parent through it (first hop), two levels or more
+    # below the parent.
+    roots = (c.filter(F.col("in_window")).select(F.col("parent_id").alias("ancestor_id"))
+             .distinct())
+    hits = _checkpoint(walk_down(messages, roots, first_hop=True)
+                       .join(marks(messages, credits).distinct(), "message_id", "left_semi"))
+    with_marks = (hits.filter(F.col("distance") >= 2)
+                  .select(F.col("first_id").alias("node")).distinct()
+                  .withColumn("has_mark", F.lit(True)))
     # A recorded credit stands for the ack posted under that confirmation, so a
     # parent that is a credited confirmation counts as acked too.
-    parent_marks = with_marks
+    parent_marks = (hits.select(F.col("ancestor_id").alias("node")).distinct()
+                    .withColumn("has_mark", F.lit(True)))
     if credits is not None:
         parent_marks = parent_marks.unionByName(
             credits.select(F.col("confirmation_id").alias("node"),

@@ -45,25 +45,29 @@ def _settle(level: DataFrame) -> tuple[DataFrame, int]:
 
 
 def walk_down(messages: DataFrame, roots: DataFrame, keep=None,
-              max_depth: int | None = None) -> DataFrame:
+              max_depth: int | None = None, first_hop: bool = False) -> DataFrame:
     """(ancestor_id, message_id, distance) below the given root ids.
 
     ``roots`` has one column ``ancestor_id``; a root that is not stored gives
     nothing.  ``keep`` is an optional column predicate over ``messages`` a
     message must satisfy to be reached (and to pass the walk on to its own
-    replies).  Distances start at 1.
+    replies).  Distances start at 1.  With ``first_hop`` each row also names
+    ``first_id``, the root's reply the path goes through, so one walk from a
+    parent answers for each of its replies too.
     """
     edges = child_edges(messages if keep is None else messages.filter(keep))
     stored = messages.select(F.col("message_id").alias("ancestor_id"))
     frontier = (roots.select("ancestor_id").join(stored, "ancestor_id", "inner")
                 .select("ancestor_id", F.col("ancestor_id").alias("message_id"),
-                        F.lit(0).alias("distance")))
+                        F.lit(0).alias("distance"),
+                        F.lit(None).cast("string").alias("first_id")))
     levels = []
     depth = 0
     while max_depth is None or depth < max_depth:
         nxt = (frontier.join(edges, frontier.message_id == edges.parent_id, "inner")
                .select("ancestor_id", F.col("child_id").alias("message_id"),
-                       (F.col("distance") + 1).alias("distance")))
+                       (F.col("distance") + 1).alias("distance"),
+                       F.coalesce("first_id", "child_id").alias("first_id")))
         nxt, n = _settle(nxt)
         if n == 0:
             break
@@ -71,11 +75,12 @@ def walk_down(messages: DataFrame, roots: DataFrame, keep=None,
         frontier = nxt
         depth += 1
     if not levels:
-        return frontier.limit(0)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+        out = frontier.limit(0)
+    else:
+        out = levels[0]
+        for lv in levels[1:]:
+            out = out.unionByName(lv)
+    return out if first_hop else out.drop("first_id")
 
 
 def descendants(messages: DataFrame, ids: list[str] | DataFrame | None = None) -> DataFrame:
@@ -135,19 +140,6 @@ def marked_ancestors(messages: DataFrame, marked: DataFrame) -> DataFrame:
     return out.select(F.col("node").alias("message_id"))
 
 
-def marked_below(messages: DataFrame, roots: DataFrame, marked: DataFrame) -> DataFrame:
-    """Ids of the given roots that have at least one marked stored descendant.
-
-    ``roots`` has a column ``message_id`` (the nodes asked about) and
-    ``marked`` one of marked ids.  The walk goes down from the roots only, so
-    its work follows the size of their subtrees, not the number of marks in
-    the whole history.
-    """
-    pairs = walk_down(messages, roots.select(F.col("message_id").alias("ancestor_id")).distinct())
-    return (pairs.join(marked.select("message_id").distinct(), "message_id", "left_semi")
-            .select(F.col("ancestor_id").alias("message_id")).distinct())
-
-
 def prune_tree_since(messages: DataFrame, since=None) -> DataFrame:
     """Keep a comment only when it and every stored ancestor are newer than since.
 
