@@ -88,12 +88,12 @@ def _cuts(rows: DataFrame, levels: list[str], seed: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]],
-                budget: int | None = None, max_epochs: int = 4, seed: int = 17) -> DataFrame:
+                share: float = 1.0, max_epochs: int = 4, seed: int = 17) -> DataFrame:
     """Documents chosen so that each leaf of the tree gives its budget of tokens.
 
     ``levels`` names the tree's levels from the top with the column expression
     of each; ``weights`` gives relative weights per level and value (1 where
-    absent).  ``budget`` defaults to the tokens of all documents.  Returns the
+    absent).  The whole budget is ``share`` times the tokens of ``docs``.  Returns the
     columns of ``docs`` and ``epoch``: a document stands once for each epoch in
     which its leaf reads it, at most ``max_epochs`` times.  A leaf exceeds its
     budget by less than its last document.  NULL is a value like any other in
@@ -105,7 +105,7 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     placed = docs.withColumns({own: value for own, value in zip(names, levels.values())})
     narrow = stage(placed.select(*names, F.col("doc_id"), n_tokens().alias("tokens")), "mix")
     leaves = stage(narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "leaves")
-    total = F.lit(budget) if budget is not None else F.lit(leaves.agg(F.sum("tokens")).first()[0] or 0)
+    total = F.lit(share * (leaves.agg(F.sum("tokens")).first()[0] or 0))
     given = leaf_budgets(leaves, names, {own: weights.get(name, {}) for own, name in zip(names, levels)},
                          total, max_epochs)
     whole = F.when(F.col("tokens") > 0, F.floor(F.round(F.col("budget")) / F.col("tokens"))).otherwise(F.lit(1))

@@ -52,8 +52,7 @@ def _measures(docs: DataFrame) -> DataFrame:
             coalesce(w.h = get(_windows, i - 1).h, false) OR coalesce(w.h = get(_windows, i + 1).h, false) AS again)),
             w -> w.again), w -> w.at))
     """))
-    return repeats.select(
-        *docs.columns, "_lines", "_text",
+    counts = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.translate("_text", blank, "")).cast("long").alias("word_chars"),
         (F.length("_text") - F.length(F.translate("_text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
@@ -61,6 +60,8 @@ def _measures(docs: DataFrame) -> DataFrame:
         F.expr("""aggregate(_repeats, struct(0L AS n, 0 AS upto),
                             (a, at) -> struct(a.n + at + 3 - greatest(a.upto, at) AS n, at + 3 AS upto)).n
                """).alias("n_repeat_words"))
+    # Generated rather than projected, so that filters on the counts do not compute them again.
+    return repeats.select(*docs.columns, "_text", F.inline(F.array(counts)))
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
