@@ -24,7 +24,7 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first 2**bits powers of an odd base and of its inverse, modulo 2**64."""
     base = 0x9E3779B97F4A7C15
     steps = np.full((2, 1 << bits), base, U64)
@@ -88,7 +88,7 @@ def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool
     """
     if fold_case:
         data = data + ((data - np.uint8(65)) < 26) * np.uint8(32)
-    up, down = _powers(max(21, int(len(data)).bit_length()))
+    up, down = powers(max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum((data + U64(1)) * up[:len(data)], out=sums[1:])
     return mix((sums[end] - sums[start]) * down[start])
