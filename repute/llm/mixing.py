@@ -19,9 +19,8 @@ from repute.llm.quality import WORD
 from repute.llm.tables import read_table, stage
 
 SLICES = 4096  # parts of a leaf's order whose token sums locate the cut
-CURATED = [f"src{i}" for i in range(10, 20)]  # sources that count as curated text; all others are crawled
-LEVELS = {"domain": F.when(F.col("source").isin(CURATED), "curated").otherwise("crawl"),
-          "lang": F.col("lang"), "source": F.col("source")}
+# Levels of the tree as SQL expressions; src10 to src19 count as curated text, all other sources as crawled.
+LEVELS = {"domain": "if(source RLIKE '^src1[0-9]$', 'curated', 'crawl')", "lang": "lang", "source": "source"}
 WEIGHTS = {"domain": {"curated": 3.0, "crawl": 2.0}, "lang": {"en": 4.0}}  # relative among siblings; others weigh 1
 
 
@@ -87,23 +86,24 @@ def _cuts(rows: DataFrame, levels: list[str], seed: int) -> DataFrame:
     return last.groupBy(*levels).agg(F.min("place").alias("cut"))
 
 
-def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]],
+def mix_sources(docs: DataFrame, levels: dict[str, str], weights: dict[str, dict[str, float]],
                 share: float = 1.0, max_epochs: int = 4, seed: int = 17) -> DataFrame:
     """Documents chosen so that each leaf of the tree gives its budget of tokens.
 
-    ``levels`` names the tree's levels from the top with the column expression
-    of each; ``weights`` gives relative weights per level and value (1 where
+    ``levels`` names the tree's levels from the top with an SQL expression
+    for each; ``weights`` gives relative weights per level and value (1 where
     absent).  The whole budget is ``share`` times the tokens of ``docs``.  Returns the
     columns of ``docs`` and ``epoch``: a document stands once for each epoch in
     which its leaf reads it, at most ``max_epochs`` times.  A leaf exceeds its
     budget by less than its last document.  NULL is a value like any other in
     the level columns; texts without words cost nothing and stand in every
-    complete epoch, at least once if the leaf is read to its end.  Rows that
-    repeat a doc_id are chosen together.  An empty table gives no rows.
+    complete epoch.  Rows that repeat a doc_id are chosen together.  An input
+    column named epoch is replaced.  An empty table gives no rows.
     """
     names = [f"_level_{name}" for name in levels]
-    placed = docs.withColumns({own: value for own, value in zip(names, levels.values())})
-    narrow = stage(placed.select(*names, F.col("doc_id"), n_tokens().alias("tokens")), "mix")
+    placed = docs.select(F.struct("*").alias("row"), "doc_id", n_tokens().alias("tokens"),
+                         *[F.expr(value).alias(own) for own, value in zip(names, levels.values())])
+    narrow = stage(placed.select(*names, "doc_id", "tokens"), "mix")
     leaves = stage(narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "leaves")
     total = F.lit(share * (leaves.agg(F.sum("tokens")).first()[0] or 0))
     given = leaf_budgets(leaves, names, {own: weights.get(name, {}) for own, name in zip(names, levels)},
@@ -121,7 +121,8 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     times = F.col("_plan.full") + F.coalesce(
         _order(F.col("_plan.full") + 1, seed) <= F.col("_plan.cut"), F.lit(False)).cast("long")
     epochs = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), times), lambda e: e > 0))
-    return placed.join(ends, same).select(*docs.columns, epochs.alias("epoch"))
+    row = [F.col("row")[name].alias(name) for name in docs.columns if name != "epoch"]
+    return placed.join(ends, same).select(*row, epochs.alias("epoch"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,6 +158,7 @@ def _confirmed(texts: DataFrame, groups: DataFrame, size: int, percent: int) ->
                         "node", "text"))
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")  # so that each root is the smallest id of its links
         nodes = table.column("node").to_numpy()
         links = group_links(list(shingle_sets(table.column("text"), size)), percent)
         ends = np.array(links, np.int64).reshape(-1, 2)

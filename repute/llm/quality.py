@@ -77,17 +77,20 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     """
     results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_removed_chars",
                "base_failed", "kept"]
-    plain = docs.drop(*results)
+    others = [name for name in docs.columns if name not in (*results, "text")]
+    packed = docs.select(F.struct(*others).alias("row") if others else F.lit(None).alias("row"), "text")
     failing = "|".join(f"(?:{rule})" for rule in LINE_RULES.values() if not rule.startswith("(?i)"))
     notices = LINE_RULES["boilerplate"]
     passing = F.filter(F.split("_text", "\n"), lambda line: ~line.rlike(failing) & ~line.rlike(notices))
-    cleaned = _measures(plain).withColumn("_clean", F.array_join(passing, "\n"))
+    cleaned = _measures(packed).withColumn("_clean", F.array_join(passing, "\n"))
     removed = F.length("_text") - F.length("_clean")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     judged = (cleaned.withColumn("n_removed_chars", removed.cast("long")).withColumn("base_failed", failed)
               .withColumn("kept", ~F.col("base_failed") & (100 * F.col("n_removed_chars") <= MAX_REMOVED * F.length("_text"))))
     text = F.when(F.col("n_removed_chars") > 0, F.col("_clean")).otherwise(F.col("text"))
-    return judged.withColumn("text", text).select(*plain.columns, *results)
+    row = [text.alias("text") if name == "text" else F.col("row")[name].alias(name)
+           for name in docs.columns if name not in results]
+    return judged.select(*row, *results)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
