@@ -57,8 +57,8 @@ def render_label(value: str | Column, emoji_list: str | Column, sep: str = "::")
 
 
 def half_up_int(value: str | Column) -> Column:
-    """Round a decimal count half up to an int."""
-    return F.round(col(value).cast(COUNT_TYPE), 0).cast("int")
+    """Round a decimal count half up to an int; a count beyond the int range takes its end."""
+    return F.least(F.round(col(value).cast(COUNT_TYPE), 0), F.lit(2 ** 31 - 1)).cast("int")
 
 
 def json_names(text: str | Column) -> Column:

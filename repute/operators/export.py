@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
+from ..session import stage
 from .trees import walk_down
 
 DELETED = "[deleted]"
+NULLS = {"ignoreNullFields": "false"}  # a missing value keeps its key
 
 
 def _node_json(rows: DataFrame) -> DataFrame:
     """{id, author, body, score, created_utc, replies} as text, replies spliced in."""
     head = F.to_json(F.struct(F.col("message_id").alias("id"), F.col("author"),
                               F.col("body"), F.lit(1).alias("score"),
-                              tx.ts_to_epoch("created").alias("created_utc")))
+                              tx.ts_to_epoch("created").alias("created_utc")), NULLS)
     return rows.withColumn(
         "json", F.concat(F.substring(head, F.lit(1), F.length(head) - 1),
                          F.lit(',"replies":'), F.coalesce(F.col("replies"), F.lit("[]")),
@@ -50,6 +52,7 @@ def top_level_comments(messages: DataFrame, threads: DataFrame, users: DataFrame
     depth_of = below.select("message_id", "distance")
     nodes = (named.join(depth_of, "message_id", "inner")
              .unionByName(roots.withColumn("distance", F.lit(0))))
+    nodes = stage(nodes, "export")
     max_depth = nodes.agg(F.max("distance")).first()[0] or 0
     children = None
     level = None
@@ -70,7 +73,7 @@ def top_level_comments(messages: DataFrame, threads: DataFrame, users: DataFrame
 def _document_head(threads: DataFrame) -> DataFrame:
     """(thread_id, thread_key, head): the document text up to the comment list."""
     head = F.to_json(F.struct(F.col("thread_key").alias("thread_id"),
-                              F.col("name").alias("thread_title")))
+                              F.col("name").alias("thread_title")), NULLS)
     return threads.select("thread_id", "thread_key",
                           F.concat(F.substring(head, F.lit(1), F.length(head) - 1),
                                    F.lit(',"comments":')).alias("head"))

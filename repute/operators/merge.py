@@ -2,13 +2,13 @@
 
 Each merge is one aggregate that picks the winning occurrence per key
 (``max_by`` over an ordering struct: partial aggregation, no sort of a whole
-group) and one full outer join of the winners with the stored table.  A rerun
-on the merged output changes nothing.
+group) and a join of the winners with the stored table that can broadcast them.
+A rerun on the merged output changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -61,23 +61,6 @@ def upsert_messages(messages: DataFrame, winners: DataFrame) -> DataFrame:
                     F.col("body").alias("new_body"), "dump_id")
 
 
-def merge_dump_messages(messages: DataFrame, winners: DataFrame) -> DataFrame:
-    """Stored messages with bodies refreshed from the winners, plus new messages."""
-    w = winners.select("message_id", *[F.col(c).alias("w_" + c) for c in
-                                       ("parent_id", "user_key", "thread_id", "body",
-                                        "created", "raw_json")], F.lit(True).alias("seen"))
-    s = messages.select(*schemas.MESSAGE_COLUMNS, F.lit(True).alias("kept"))
-    j = s.join(w, "message_id", "full_outer")
-    old = F.col("kept").isNotNull()
-    pick = {c: F.when(old, F.col(c)).otherwise(F.col("w_" + c))
-            for c in ("parent_id", "user_key", "thread_id", "created", "raw_json")}
-    body = F.when(F.col("seen").isNotNull(), F.col("w_body")).otherwise(F.col("body"))
-    return j.select("message_id", pick["parent_id"].alias("parent_id"),
-                    pick["user_key"].alias("user_key"), pick["thread_id"].alias("thread_id"),
-                    body.alias("body"), pick["created"].alias("created"),
-                    pick["raw_json"].alias("raw_json"))
-
-
 def winning_replies(replies: DataFrame) -> DataFrame:
     """Per message_id the cleaned reply with the latest fetched_at, greatest body, latest created."""
     fields = F.struct("parent_id", "author", "user_key", "thread_id", "body", "created",
@@ -87,26 +70,46 @@ def winning_replies(replies: DataFrame) -> DataFrame:
             .select("message_id", "w.*"))
 
 
-def merge_reply_messages(messages: DataFrame, winners: DataFrame) -> DataFrame:
-    """Stored messages take the winner's body, created and author; new ones are inserted."""
-    w = winners.select("message_id", *[F.col(c).alias("w_" + c) for c in
-                                       ("parent_id", "user_key", "thread_id", "body",
-                                        "created")], F.lit(True).alias("seen"))
-    s = messages.select(*schemas.MESSAGE_COLUMNS, F.lit(True).alias("kept"))
-    j = s.join(w, "message_id", "full_outer")
-    old = F.col("kept").isNotNull()
-    seen = F.col("seen").isNotNull()
+def _sources(comments: DataFrame | None, replies: DataFrame | None) -> DataFrame:
+    """Winning comment ``d`` and winning reply ``r`` of each message found in either source."""
+    fields = ["parent_id", "user_key", "thread_id", "body", "created", "fetched_at"]
+    d = comments and comments.select("message_id", F.struct(*fields, "raw_json").alias("d"))
+    r = replies and replies.select("message_id", F.struct(*fields).alias("r"))
+    if d and r:
+        return d.join(r, "message_id", "full_outer")
+    return (d or r).withColumn("r" if d else "d", F.lit(None).cast((d or r).schema[1].dataType))
 
-    def fresh(c):
-        return F.when(seen, F.col("w_" + c)).otherwise(F.col(c))
 
-    def keep(c):
-        return F.when(old, F.col(c)).otherwise(F.col("w_" + c))
+def merge_messages(messages: DataFrame, comments: DataFrame | None = None,
+                   replies: DataFrame | None = None) -> DataFrame:
+    """Stored messages brought up to date from winning dump comments, winning replies or both.
 
-    return j.select("message_id", keep("parent_id").alias("parent_id"),
-                    fresh("user_key").alias("user_key"), keep("thread_id").alias("thread_id"),
-                    fresh("body").alias("body"), fresh("created").alias("created"),
-                    F.when(old, F.col("raw_json")).alias("raw_json"))
+    The body comes from whichever was fetched later, the reply on a tie.  Time
+    and author come from the reply; without one a stored message keeps its own.
+    Parent, thread and payload of a stored message stay.  The stored table is
+    only joined with the winners, so a small batch is broadcast to it.
+    """
+    w = _sources(comments, replies)
+    d, r = F.col("d").isNotNull(), F.col("r").isNotNull()
+    newer = d & (~r | F.coalesce(F.col("d.fetched_at") > F.col("r.fetched_at"), F.lit(False)))
+    body = F.when(newer, F.col("d.body")).when(r, F.col("r.body"))
+
+    def fresh(name: str, otherwise: str) -> Column:
+        return F.when(r, F.col(f"r.{name}")).otherwise(F.col(otherwise)).alias(name)
+
+    def placed(name: str) -> Column:
+        return F.when(d, F.col(f"d.{name}")).otherwise(F.col(f"r.{name}"))
+
+    stored = messages.select(*schemas.MESSAGE_COLUMNS).join(w, "message_id", "left").select(
+        "message_id", "parent_id", fresh("user_key", "user_key"), "thread_id",
+        F.when(d | r, body).otherwise(F.col("body")).alias("body"),
+        fresh("created", "created"), "raw_json")
+    added = w.join(messages.select("message_id"), "message_id", "left_anti").select(
+        "message_id", placed("parent_id").alias("parent_id"), fresh("user_key", "d.user_key"),
+        placed("thread_id").alias("thread_id"), body.alias("body"), fresh("created", "d.created"),
+        F.when(d, F.col("d")["raw_json"]).alias("raw_json") if comments is not None
+        else F.lit(None).cast("string").alias("raw_json"))
+    return stored.unionByName(added)
 
 
 def reply_users(users: DataFrame, winners: DataFrame) -> DataFrame:

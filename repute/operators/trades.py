@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
+from ..session import stage
+from .components import components
 from .scope import Scope, in_scope
 
 DELETED = "[deleted]"
@@ -124,6 +126,23 @@ def partner_edges(messages: DataFrame, users: DataFrame, threads: DataFrame,
     return valid.select(both.alias("e")).select("e.user_key", "e.partner").distinct()
 
 
+def trader_groups(messages: DataFrame, users: DataFrame, threads: DataFrame) -> DataFrame:
+    """Users linked by trades, directly or through others, with their group's size and trades.
+
+    A group is named by its smallest user key.  '[deleted]' stands for many
+    people and links nobody.
+    """
+    pairs = stage(valid_pairs(messages, users, threads).select("poster", "confirmer")
+                  .where(f"poster != '{DELETED}' AND confirmer != '{DELETED}'"), "pairs")
+    members = stage(components(pairs), "groups").select(F.col("node").alias("user_key"),
+                                                        F.col("component").alias("group_id"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    trades = (pairs.join(members, pairs["poster"] == members["user_key"])
+              .groupBy("group_id").agg(F.count("*").alias("group_trades")))
+    return members.join(sizes.join(trades, "group_id"), "group_id").select(
+        "user_key", "group_id", "group_size", "group_trades")
+
+
 def trade_partners(messages: DataFrame, users: DataFrame, threads: DataFrame,
                    scope: Scope = None, user: str | None = None) -> DataFrame:
     """Each user's distinct partners as sorted ', ' text, a JSON array and a count."""

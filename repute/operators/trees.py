@@ -96,15 +96,11 @@ def descendants(messages: DataFrame, ids: list[str] | DataFrame | None = None) -
     else:
         spark = messages.sparkSession
         roots = spark.createDataFrame([(str(i),) for i in ids], "ancestor_id string")
+    roots = roots.distinct()
     return walk_down(messages, roots).select("ancestor_id", "message_id",
                                              F.col("distance").cast("int"))
 
 
-def ancestor_pairs(messages: DataFrame) -> DataFrame:
-    """(message_id, ancestor_id, distance) for every stored ancestor of every message."""
-    return descendants(messages).select("message_id", "ancestor_id", "distance")
-
-
 def marked_ancestors(messages: DataFrame, marked: DataFrame) -> DataFrame:
     """Ids of stored messages that have at least one marked stored descendant.
 
@@ -176,31 +172,34 @@ def drop_acked_chains(batch: DataFrame) -> DataFrame:
 def ancestor_paths(messages: DataFrame, ids: DataFrame) -> DataFrame:
     """(message_id, path): the message followed by each stored ancestor, nearest first.
 
-    ``ids`` has a column ``message_id``.  Walks upward one level per step.
+    ``ids`` has a column ``message_id``.  Walks upward one level per step.  Each
+    walk remembers the node it had reached at the last power of two; meeting it
+    again means that the parent pointers form a cycle.
     """
     parents = messages.select(F.col("message_id").alias("node"), "parent_id")
     stored = messages.select(F.col("message_id").alias("node"))
     start = ids.select("message_id").join(
         stored.withColumnRenamed("node", "message_id"), "message_id", "inner")
     frontier = start.select("message_id", F.col("message_id").alias("node"),
-                            F.lit(0).alias("distance"))
-    levels = [frontier]
+                            F.lit(0).alias("distance"), F.col("message_id").alias("mark"))
+    levels = [frontier.drop("mark")]
     while True:
         up = (frontier.join(parents, "node", "inner").filter(tx.is_reply("parent_id"))
               .select("message_id", F.col("parent_id").alias("node"),
-                      (F.col("distance") + 1).alias("distance"))
+                      (F.col("distance") + 1).alias("distance"), "mark")
               .join(stored, "node", "inner"))
         checkpoint_root(up.sparkSession)
         up = up.checkpoint(eager=True)
         stats = up.agg(F.count(F.lit(1)).alias("n"),
-                       F.sum((F.col("node") == F.col("message_id")).cast("int"))
+                       F.sum((F.col("node") == F.col("mark")).cast("int"))
                        .alias("loops")).first()
         if stats["loops"]:
             raise CycleError("parent pointers form a cycle")
         if stats["n"] == 0:
             break
-        levels.append(up)
-        frontier = up
+        levels.append(up.drop("mark"))
+        at_power = F.col("distance").bitwiseAND(F.col("distance") - 1) == 0
+        frontier = up.withColumn("mark", F.when(at_power, F.col("node")).otherwise(F.col("mark")))
     allp = levels[0]
     for lv in levels[1:]:
         allp = allp.unionByName(lv)

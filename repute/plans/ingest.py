@@ -60,7 +60,7 @@ def ingest_thread_dumps(spark: SparkSession, data_dir: str, store_dir: str | Non
     comments = du.comment_levels(du.valid_dumps(parsed), with_node=True)
     winners = mg.winning_comments(comments)
     store.publish(batch_id, {
-        "messages": mg.merge_dump_messages(t.messages, winners),
+        "messages": mg.merge_messages(t.messages, comments=winners),
         "users": mg.upsert_users(t.users, comments),
         "dump_quarantine": du.quarantine(parsed),
     })
@@ -74,7 +74,7 @@ def ingest_reply_lists(spark: SparkSession, data_dir: str, store_dir: str | None
     t = store_tables(spark, store)
     winners = mg.winning_replies(du.read_reply_list(t.fetched_replies))
     store.publish(batch_id, {
-        "messages": mg.merge_reply_messages(t.messages, winners),
+        "messages": mg.merge_messages(t.messages, replies=winners),
         "users": mg.reply_users(t.users, winners),
     })
     return store.read("messages")

@@ -87,7 +87,7 @@ def extract_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- trees ---------------------------------------------------------------------
 
 def descendants(spark: SparkSession, data_dir: str, ids: Sequence[str] | None = None) -> DataFrame:
-    return trees.descendants(_t(spark, data_dir).messages, list(ids) if ids else None)
+    return trees.descendants(_t(spark, data_dir).messages, None if ids is None else list(ids))
 
 
 def prune_tree_since(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
@@ -132,6 +132,11 @@ def partner_edges(spark: SparkSession, data_dir: str, scope: Scope = None) -> Da
     return tr.partner_edges(t.messages, t.users, t.threads, scope)
 
 
+def trader_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return tr.trader_groups(t.messages, t.users, t.threads)
+
+
 def trade_partners(spark: SparkSession, data_dir: str, scope: Scope = None,
                    user: str | None = None) -> DataFrame:
     t = _t(spark, data_dir)

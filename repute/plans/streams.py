@@ -61,6 +61,17 @@ def stream_reply_ingest(spark: SparkSession, data_dir: str, store_dir: str | Non
     return store.read("messages")
 
 
+def sync_message_store(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Stream thread dumps and fetched replies into one message store; returns the messages table.
+
+    No comment is dropped for its age, and the order of the two sources does not matter.
+    """
+    root = store_dir or scratch_dir(spark, "messages")
+    sync_recent_threads(spark, data_dir, None, root, files_per_batch)
+    return stream_reply_ingest(spark, data_dir, root, files_per_batch)
+
+
 def stream_displayed_flair(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                            files_per_batch: int | None = None,
                            trigger: str = AVAILABLE_NOW) -> DataFrame:

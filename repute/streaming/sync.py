@@ -5,7 +5,9 @@ so far (a ``max_by`` over the earlier winners and the new micro-batch) and
 rebuild the messages table from the stored base table and those winners.
 Picking a maximum is associative and commutative, so the final tables do
 not depend on the order in which files land or on how they are batched, and
-a file that lands twice changes nothing.  The same holds for the first
+a file that lands twice changes nothing.  Both sources may feed one store: each
+merge rebuilds the tables from the winners of both.  A store takes one writer at
+a time.  The same holds for the first
 spelling of each new author (a ``min_by``).
 
 The store holds, besides ``messages`` and ``users``:
@@ -92,6 +94,12 @@ def users_from_firsts(base_users: DataFrame, firsts: DataFrame) -> DataFrame:
     return base_users.select(*schemas.USER_COLUMNS).unionByName(added)
 
 
+def _all_users(base_users: DataFrame, firsts: DataFrame | None, replies: DataFrame | None) -> DataFrame:
+    """Base users plus unseen authors of both sources; the spelling in a dump goes first."""
+    users = base_users if firsts is None else users_from_firsts(base_users, firsts)
+    return users if replies is None else mg.reply_users(users, replies)
+
+
 def merge_dump_batch(store: TableStore, batch: DataFrame, key: str,
                      lookback: timedelta | None = timedelta(days=7)) -> None:
     """Merge one micro-batch of thread dumps into the store and publish it."""
@@ -123,9 +131,10 @@ def merge_dump_batch(store: TableStore, batch: DataFrame, key: str,
                                    QUARANTINE: quarantine})
         winners = spark.read.parquet(staged[DUMP_WINNERS])
         firsts = spark.read.parquet(staged[AUTHOR_FIRSTS])
+        replies = _read(store, REPLY_WINNERS)
         store.publish(key, {
-            "messages": mg.merge_dump_messages(base_messages, winners),
-            "users": users_from_firsts(base_users, firsts),
+            "messages": mg.merge_messages(base_messages, winners, replies),
+            "users": _all_users(base_users, firsts, replies),
         }, staged=staged)
     finally:
         for frame in held:
@@ -145,6 +154,6 @@ def merge_reply_batch(store: TableStore, batch: DataFrame, key: str) -> None:
     staged = store.stage(key, {REPLY_WINNERS: winners})
     winners = spark.read.parquet(staged[REPLY_WINNERS])
     store.publish(key, {
-        "messages": mg.merge_reply_messages(base_messages, winners),
-        "users": mg.reply_users(base_users, winners),
+        "messages": mg.merge_messages(base_messages, _read(store, DUMP_WINNERS), winners),
+        "users": _all_users(base_users, _read(store, AUTHOR_FIRSTS), winners),
     }, staged=staged)
