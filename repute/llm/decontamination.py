@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repute.llm.tables import read_table, stage
+from repute.llm.tables import read_table
 from repute.llm.words import U64, hashes, shingles, spans, text_chunks
+from repute.session import stage
 
 SHORTEST = 5       # words in the shortest tile
 FILTER_BITS = 24   # size of the filter over benchmark seeds: 2 MB, whatever the benchmark's size

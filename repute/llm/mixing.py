@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repute.llm.quality import WORD
-from repute.llm.tables import read_table, stage
+from repute.llm.tables import read_table
+from repute.session import stage
 
 SLICES = 4096  # parts of a leaf's order whose token sums locate the cut
 # Levels of the tree as SQL expressions; src10 to src19 count as curated text, all other sources as crawled.

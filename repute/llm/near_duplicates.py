@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repute.llm.components import components
-from repute.llm.tables import read_table, stage, text_bytes
+from repute.operators.components import components
+from repute.llm.tables import read_table, text_bytes
 from repute.llm.words import U64, hashes, mix, shingles, spans, text_chunks
+from repute.session import stage
 
 BUCKETS, MANTISSA, REST = 256, 10, 56  # buckets take the top 8 bits of a hash, registers describe the other 56
 ROWS_PER_BAND = 8

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repute.llm.tables import read_table, stage
+from repute.llm.tables import read_table
 from repute.llm.words import U64, powers, hashes, mix, spans, text_chunks
+from repute.session import stage
 
 WORDS = 30  # the least that a run holds
 ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repute.llm.tables import read_table, stage, text_bytes
-from repute.session import scratch_dir
+from repute.llm.tables import read_table, text_bytes
+from repute.session import scratch_dir, stage
 
 SLOTS = 4096
 

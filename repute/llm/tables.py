@@ -1,12 +1,10 @@
-"""Reading the corpus tables, and tables written between the steps of one run."""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repute.session import scratch_dir
-
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -14,17 +12,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back.
-
-    Later steps then start from the written rows: they survive lost executors
-    and are computed once.
-    """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_bytes(text: str = "text") -> F.Column:
     """UTF-8 length of a text column; NULL has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
