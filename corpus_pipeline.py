@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repute.llm import decontamination, mixing, near_duplicates, quality, token_files
-from repute.llm.tables import DOCUMENT_COLUMNS, read_table, stage
+from repute.llm.tables import DOCUMENT_COLUMNS, read_table
+from repute.session import stage
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
