@@ -53,7 +53,7 @@ def canonical(text: Column) -> Column:
 
 
 def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))  # never NULL, so joins need not compute it twice
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -78,11 +78,11 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     parts = F.concat(F.array(F.col("text")), F.split("text", "\n"))
     found = docs.where("text IS NOT NULL").select("doc_id", F.posexplode(parts).alias("line", "part"))
-    longest = found.where(F.length(canonical(F.col("part"))) > 0)
-    return (longest.withColumn("digest", digest(F.col("part"))).join(known, "digest")
-            .select("doc_id", "line", "licence", F.length("part").alias("n_chars")))
+    digests = found.select("doc_id", "line", F.length("part").alias("n_chars"), digest(F.col("part")).alias("digest"))
+    return digests.join(known, "digest").select("doc_id", "line", "licence", "n_chars")
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Licences found in every document and line."""
-    return scan_licences(read_table(spark, folder, "documents"), known_licences(spark))
+    known = F.broadcast(known_licences(spark))  # a fixed list, some hundred rows
+    return scan_licences(read_table(spark, folder, "documents"), known)
