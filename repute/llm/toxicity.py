@@ -3,15 +3,16 @@
 A disguised word such as "1d10t", "i d i o t" or "idiooot" is read as a noisy
 copy of a plain one.  Each character allows a few letters; the Viterbi path
 through them under a character model of the corpus restores the word.  The
-restored words, by themselves and by their stems, are then looked up in a
-lexicon learned from labelled documents.
+restored words are then looked up in a lexicon learned from labelled documents.
+It holds words and stems, and tells a stem that a text keeps using from one that
+it holds once.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import cache
 from itertools import groupby
 from math import log
@@ -26,6 +27,8 @@ FIT_ROWS = 50_000       # labelled documents to learn from, at most
 LEXICON_SIZE = 50_000   # entries of the lexicon, at most
 ALPHABET_SIZE = 80      # letters of the character model, at most; others count as one
 STEMS = (4, 5, 6)
+OFTEN = 0.01            # the share of a text's words from which a stem counts as often used
+LEAST_SURETY = 0.05     # entries that tell less are left out
 TOXIC_FROM = 0.7
 
 # What each disguise character may stand for.
@@ -87,21 +90,33 @@ def plain(word: str, model: CharacterModel) -> str:
     return model.restore(word.strip(".,;:?"))
 
 
-def restored_words(text: str, model: CharacterModel, known: dict[str, str]) -> set[str]:
-    """The distinct words of a text in plain spelling; ``known`` remembers them."""
+def restored_words(text: str, model: CharacterModel, known: dict[str, str]) -> Counter[str]:
+    """The words of a text in plain spelling with their counts; ``known`` remembers them."""
     text = text.lower()
-    words = set(text.split())
+    words = Counter(text.split())
     words.update(re.sub(r"[ .*_-]", "", found[0]) for found in SPACED.finditer(text))
-    for word in words:
+    restored: Counter[str] = Counter()
+    for word, n in words.items():
         if word not in known:
             known[word] = plain(word, model)
-    return {known[word] for word in words}
+        restored[known[word]] += n
+    return restored
 
 
 def stems(word: str) -> set[str]:
     return {word, *(word[:n] for n in STEMS)} if len(word) > 3 else set()
 
 
+def entries(words: Counter[str], stems_of: Callable[[str], Collection[str]] = stems) -> set[str]:
+    """What the lexicon may hold of a text: its stems, and once more with a + those that it uses often."""
+    found: Counter[str] = Counter()
+    for word, n in words.items():
+        for stem in stems_of(word):
+            found[stem] += n
+    often = max(OFTEN * words.total(), 2)
+    return {*found, *(f"{stem}+" for stem, n in found.items() if n >= often)}
+
+
 def character_model(docs: DataFrame) -> CharacterModel:
     """Counts of letter triples over all texts; the alphabet bounds their number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,14 +138,14 @@ def character_model(docs: DataFrame) -> CharacterModel:
 
 
 def _lexicon(labelled: DataFrame, model) -> dict[str, float]:
-    """How surely each word or stem marks a toxic document, from its documents of either kind."""
+    """How surely each entry marks a toxic document, from its documents of either kind."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, str] = {}
         for batch in _slices(batches, 5000):
             toxic: Counter[str] = Counter()
             every: Counter[str] = Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = set().union(*map(stems, restored_words(text or "", model.value, known)))
+                found = entries(restored_words(text or "", model.value, known))
                 every.update(found)
                 if label:
                     toxic.update(found)
@@ -142,9 +157,9 @@ def _lexicon(labelled: DataFrame, model) -> dict[str, float]:
     total = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0))).first()[0]
     counts = (labelled.select("text", "toxic").mapInArrow(count, "entry string, toxic long, every long")
               .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("every").alias("every")))
-    # Clean documents weigh three times, and a few unseen ones are added, so that chance finds stay low.
-    surety = F.col("toxic") / (F.col("toxic") + 3 * (F.col("every") - F.col("toxic")) + 2 + 0.01 * total)
-    top = (counts.where("toxic > 1").select("entry", surety.alias("surety"))
+    # Clean documents weigh more, and a few unseen ones are added, so that chance finds stay low.
+    surety = F.col("toxic") / (F.col("toxic") + 2.5 * (F.col("every") - F.col("toxic")) + 2 + 0.01 * total)
+    top = (counts.where("toxic > 1").select("entry", surety.alias("surety")).where(F.col("surety") >= LEAST_SURETY)
            .orderBy(F.desc("surety"), "entry").limit(LEXICON_SIZE))
     return {row.entry: row.surety for row in top.toLocalIterator()}
 
@@ -169,16 +184,17 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         known: dict[str, str] = {}
 
         @cache
-        def surety(word: str) -> float:
-            return max((lexicon.value.get(stem, 0.0) for stem in stems(word)), default=0.0)
+        def telling(word: str) -> list[str]:
+            return [stem for stem in stems(word) if stem in lexicon.value or f"{stem}+" in lexicon.value]
 
         for batch in _slices(batches):
-            scores = [max(map(surety, restored_words(text or "", model.value, known)), default=0.0)
+            scores = [max((lexicon.value.get(entry, 0.0)
+                           for entry in entries(restored_words(text or "", model.value, known), telling)), default=0.0)
                       for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
             if len(known) > 500_000:
                 known.clear()
-                surety.cache_clear()
+                telling.cache_clear()
 
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -72,3 +72,12 @@ def test_disguised_toxic_words_are_restored(spark, make_docs):
     got = {r.doc_id: r.predicted for r in toxicity.toxicity(make_docs(docs.items()), labels).collect()}
     assert [got[i] for i in range(8)] == [1, 0, 0, 0, 1, 0, 0, 0]
     assert [got[i] for i in hidden] == [1, 1, 1, 0]
+
+
+def test_stems_that_clean_texts_hold_by_chance_are_toxic_when_used_often(spark, make_docs):
+    endings = ["ta", "mi", "so", "fe"]  # "grubno" and its endings are made up for the test
+    often = {i: prose(i, 60) + "".join(f" grubno{x}" for x in endings) for i in range(0, 300, 5)}
+    docs = {i: prose(i, 60) + (" grubnoxa" if i % 3 == 0 else "") for i in range(300)} | often
+    labels = spark.createDataFrame([(i, int(i in often)) for i in range(240)], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity(make_docs(docs.items()), labels).collect()}
+    assert all(got[i] == (i in often) for i in range(240, 300))
