@@ -141,7 +141,9 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
 def _candidate_groups(sets: DataFrame) -> DataFrame:
     """Groups (node, component) of sets that share a band with another set."""
     rows = sets.select("node", F.explode("bands").alias("band"))
-    first = rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("high > low")
+    # Written first, so that Spark can split the rows of a very common band when it joins them.
+    first = stage(rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                  .where("high > low").select("band", "low"), "bands")
     return components(rows.join(first, "band").where("node > low").select("node", "low"))
 
 
@@ -155,7 +157,8 @@ def _confirmed(texts: DataFrame, groups: DataFrame, size: int, percent: int) ->
     meetings = (members.join(blocks, "component")
                 .withColumn("own", own)
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                # One key, so that rows are dealt by meeting and not by component as in the join before.
+                .select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
                         "node", "text"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -165,7 +168,7 @@ def _confirmed(texts: DataFrame, groups: DataFrame, size: int, percent: int) ->
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
 
-    return meetings.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
+    return meetings.groupBy("meeting").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
