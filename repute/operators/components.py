@@ -9,8 +9,12 @@ from ..session import stage
 
 
 def _centre(edges: DataFrame) -> DataFrame:
-    """Each edge (a, b) with the smallest node among a and its neighbours."""
-    smallest = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    """Each edge (a, b) with the smallest node among a and its neighbours.
+
+    Those are written first, so that Spark can split the edges of a node that
+    has very many when it joins them.
+    """
+    smallest = stage(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "smallest")
     return edges.join(smallest, "a")
 
 
