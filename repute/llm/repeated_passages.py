@@ -82,8 +82,9 @@ def remove_repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """
     found = stage(_spans(docs, words), "spans")
     place = F.struct("doc_id", "from_byte")
-    first = (found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first < last").select("span", "first"))
+    # Written first, so that Spark can split the rows of a very common span when it joins them.
+    first = stage(found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                  .where("first < last").select("span", "first"), "first-spans")
     covered = (found.join(first, "span").where(place > F.col("first"))
                .groupBy("doc_id").agg(F.collect_set(F.struct("from_byte", "to_byte")).alias("ranges"),
                                       F.collect_set("first.doc_id").alias("first_doc_ids")))
