@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
-from functools import cache
+from functools import lru_cache
 from itertools import groupby
 from math import log
 
@@ -28,6 +28,7 @@ LEXICON_SIZE = 50_000   # entries of the lexicon, at most
 ALPHABET_SIZE = 80      # letters of the character model, at most; others count as one
 STEMS = (4, 5, 6)
 OFTEN = 0.01            # the share of a text's words from which a stem counts as often used
+CACHED_WORDS = 500_000  # words whose stems a Python worker remembers
 LEAST_SURETY = 0.05     # entries that tell less are left out
 TOXIC_FROM = 0.7
 
@@ -90,24 +91,19 @@ def plain(word: str, model: CharacterModel) -> str:
     return model.restore(word.strip(".,;:?"))
 
 
-def restored_words(text: str, model: CharacterModel, known: dict[str, str]) -> Counter[str]:
-    """The words of a text in plain spelling with their counts; ``known`` remembers them."""
+def written_words(text: str) -> Counter[str]:
+    """The words of a text as they stand, with their counts, and those spelled out letter by letter."""
     text = text.lower()
     words = Counter(text.split())
     words.update(re.sub(r"[ .*_-]", "", found[0]) for found in SPACED.finditer(text))
-    restored: Counter[str] = Counter()
-    for word, n in words.items():
-        if word not in known:
-            known[word] = plain(word, model)
-        restored[known[word]] += n
-    return restored
+    return words
 
 
 def stems(word: str) -> set[str]:
     return {word, *(word[:n] for n in STEMS)} if len(word) > 3 else set()
 
 
-def entries(words: Counter[str], stems_of: Callable[[str], Collection[str]] = stems) -> set[str]:
+def entries(words: Counter[str], stems_of: Callable[[str], Collection[str]]) -> set[str]:
     """What the lexicon may hold of a text: its stems, and once more with a + those that it uses often."""
     found: Counter[str] = Counter()
     for word, n in words.items():
@@ -123,12 +119,13 @@ def character_model(docs: DataFrame) -> CharacterModel:
         for batch in _slices(batches, 5000):
             words: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
-                words.update(LETTERS.findall((text or "").lower()))
+                words.update((text or "").lower().split())
             triples: Counter[str] = Counter()
             for word, n in words.items():
-                padded = f"  {word} "
-                for i in range(len(padded) - 2):
-                    triples[padded[i:i + 3]] += n
+                for letters in LETTERS.findall(word):
+                    padded = f"  {letters} "
+                    for i in range(len(padded) - 2):
+                        triples[padded[i:i + 3]] += n
             yield pa.RecordBatch.from_arrays([pa.array(list(triples), pa.string()), pa.array(list(triples.values()), pa.int64())],
                                              ["triple", "n"])
 
@@ -140,19 +137,21 @@ def character_model(docs: DataFrame) -> CharacterModel:
 def _lexicon(labelled: DataFrame, model) -> dict[str, float]:
     """How surely each entry marks a toxic document, from its documents of either kind."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, str] = {}
+        @lru_cache(CACHED_WORDS)
+        def restored_stems(word: str) -> set[str]:
+            return stems(plain(word, model.value))
+
         for batch in _slices(batches, 5000):
             toxic: Counter[str] = Counter()
             every: Counter[str] = Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = entries(restored_words(text or "", model.value, known))
+                found = entries(written_words(text or ""), restored_stems)
                 every.update(found)
                 if label:
                     toxic.update(found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(every), pa.string()), pa.array([toxic[x] for x in every], pa.int64()),
                  pa.array(list(every.values()), pa.int64())], ["entry", "toxic", "every"])
-            known.clear()
 
     total = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0))).first()[0]
     counts = (labelled.select("text", "toxic").mapInArrow(count, "entry string, toxic long, every long")
@@ -181,20 +180,15 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     lexicon = context.broadcast(_lexicon(labelled, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, str] = {}
-
-        @cache
+        @lru_cache(CACHED_WORDS)
         def telling(word: str) -> list[str]:
-            return [stem for stem in stems(word) if stem in lexicon.value or f"{stem}+" in lexicon.value]
+            return [stem for stem in stems(plain(word, model.value)) if stem in lexicon.value or f"{stem}+" in lexicon.value]
 
         for batch in _slices(batches):
             scores = [max((lexicon.value.get(entry, 0.0)
-                           for entry in entries(restored_words(text or "", model.value, known), telling)), default=0.0)
+                           for entry in entries(written_words(text or ""), telling)), default=0.0)
                       for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
-            if len(known) > 500_000:
-                known.clear()
-                telling.cache_clear()
 
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
