@@ -33,8 +33,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Half of the tokens, in the target mix of domains, languages and sources, each document at most once."""
-    return mixing.mix_sources(docs, mixing.LEVELS, mixing.WEIGHTS, share=0.5, max_epochs=1).select(DOCUMENT_COLUMNS)
+    """As many tokens as there are, in the target mix of domains, languages and sources.
+
+    A document stands once for each epoch in which it is read.
+    """
+    return mixing.mix_sources(docs, mixing.LEVELS, mixing.WEIGHTS).select(DOCUMENT_COLUMNS)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
