@@ -46,6 +46,16 @@ def test_repeated_passages_stay_once(make_docs):
         assert r.text.split() == docs[r.doc_id].replace(passage, "").split()
 
 
+def test_repeats_that_begin_and_end_inside_sentences_go_word_for_word(make_docs):
+    words = [f"w{i}" for i in range(60)]
+    words[25] += "."  # no whole sentence lies within the passage
+    passage = " ".join(words)
+    docs = {0: f"{prose(1, 40)} one {passage} two.", 1: f"{prose(2, 40)} three {passage} four.",
+            2: f"{prose(3, 40)} five {' '.join(words[:29])} six {' '.join(words[31:])} seven."}
+    rows = repeated_passages.remove_repeated_passages(make_docs(docs.items())).collect()
+    assert [(r.doc_id, r.text) for r in rows] == [(1, docs[1].replace(passage, ""))]
+
+
 def test_licences_match_in_any_layout(spark, make_docs):
     text = (licences.TEXTS / "MIT.txt").read_text()
     other = text.replace("<year> <copyright holders>", "2020 Made-up Person").replace("sublicense", "sub-licence").upper().replace("\n", "\r\n\n")
