@@ -44,11 +44,19 @@ VERBS = ["licensed under ", "released under ", "distributed under ", "available
 SPELLINGS = {"licence": "license", "organisation": "organization", "favour": "favor", "merchantibility": "merchantability",
              "non infringement": "noninfringement", "sub license": "sublicense", "https": "http", "v3": "version 3"}
 
+# Parties that the BSD licences name, between the words around them.
+PARTIES = (r"\b(neither the names? of|software is provided by|in no event shall)(?: \S+){1,12}? "
+           r"(nor the names of|and contributors|or contributors)\b")
+# Numbers of the BSD conditions, which some copies print as bullets, and former and present addresses of the FSF.
+CHANGING = r"\b(?:[123] (?=redistributions |neither the name)|(?:51 franklin|59 temple|675 mass)(?: \S+){1,10}? usa\b ?)"
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
 
 def canonical(text: Column) -> Column:
     """The form in which texts are compared."""
     lines = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|\(c\)|©|all rights reserved)\b?.*$", " ")
     words = F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
+    words = F.regexp_replace(F.regexp_replace(words, PARTIES, "$1 $2"), CHANGING, "")
     return reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS.items(), words)
 
 
@@ -56,9 +64,20 @@ def digest(text: Column) -> Column:
     return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))  # never NULL, so joins need not compute it twice
 
 
+def copies(licence: str, text: str) -> list[str]:
+    """A whole licence as it is passed on: with or without a title and the advice that follows its terms."""
+    titles = [f"{licence} License", *NAMES.get(licence, [])]
+    first, _, rest = text.partition("\n")
+    body = rest if first.strip() in titles else text
+    terms, end, advice = body.partition(TERMS_END)
+    bodies = [body, terms, terms + end] if advice else [body]
+    return [f"{title}\n{part}" for title in ["", *titles] for part in bodies]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """Rows (licence, digest) of the licences in ``licence_texts`` and of common notices."""
-    texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    texts = [(path.stem, copy) for path in sorted(TEXTS.glob("*.txt"))
+             for copy in copies(path.stem, path.read_text(encoding="utf-8"))]
     notices = [(licence, f"{subject}{verb}{article}{name}")
                for licence, names in NAMES.items()
                for subject, verb, article, name in product(SUBJECTS, VERBS, ["", "the "], names)]

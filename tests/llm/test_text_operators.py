@@ -64,6 +64,17 @@ def test_licences_match_in_any_layout(spark, make_docs):
     assert sorted((r.doc_id, r.line, r.licence) for r in got) == [(1, 0, "MIT"), (3, sum("\n" in c for c in prose(1, 30)) + 2, "MIT")]
 
 
+def test_whole_licences_are_known(spark, make_docs):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-3.0", "MIT", "MPL-2.0"]
+    texts = [(licences.TEXTS / f"{name}.txt").read_text() for name in names]
+    apache, bsd = texts[0], texts[2]
+    own = (bsd.replace("the University", "the copyright holder").replace("THE REGENTS", "THE COPYRIGHT HOLDERS")
+           .replace("\n1. ", "\n* ").replace("\n2. ", "\n* ").replace("\n3. ", "\n* "))
+    docs = make_docs(enumerate([*texts, "BSD 3-Clause License\n\n" + own, apache.partition("APPENDIX")[0]]))
+    found = licences.scan_licences(docs, licences.known_licences(spark)).where("line = 0").collect()
+    assert {r.doc_id: r.licence for r in found} == dict(enumerate([*names, "BSD-3-Clause", "Apache-2.0"]))
+
+
 def test_main_text_without_semantic_tags():
     long = "This is the text of the story and it is told in a way that all of us can read to the end. " * 4
     page = (f"<div><a href=/>Home</a> <a href=/n>News</a></div><div>{long}</div><div>Short one.</div><div>{long}</div>"
