@@ -1,7 +1,7 @@
 """Licence scans by canonical digests.
 
 A text is brought to a canonical form: lower case, one spelling for variants,
-no copyright lines, no punctuation, single spaces.  Its digest is then looked
+no copyright statements, no punctuation, single spaces.  Its digest is then looked
 up among the digests of known licences in the same form.  Whole documents are
 looked up, and so is each of their lines, since a notice is a text of its own.
 All steps are DataFrame expressions.
@@ -44,6 +44,16 @@ VERBS = ["licensed under ", "released under ", "distributed under ", "available
 SPELLINGS = {"licence": "license", "organisation": "organization", "favour": "favor", "merchantibility": "merchantability",
              "non infringement": "noninfringement", "sub license": "sublicense", "https": "http", "v3": "version 3"}
 
+# A copyright statement at the start of a line: its mark, then all up to the end of the sentence or line.  Lines of a
+# wrapped licence that begin with "copyright" or "(c)" as part of a sentence are none.
+STATEMENT = (
+    r"(?m)^[^\p{L}\p{N}\n]*?(?:©|\(c\)(?=[ \t]*(?:copyright|[<\[\d])|[^.\n]*\b(?:19|20)\d\d\b|(?:[ \t]+\S+){1,4}[ \t\r]*$)"
+    r"|copyright(?=:|[ \t]*[(©<\[\d]|[ \t]+\p{L})(?![ \t]+(?:also|and|are|as|disclaimers?|doctrines|for|if|in|including|interests?|is"
+    r"|laws?|licen[sc]es?|line|notices?|on|or|owners?|ownership|holders?|permission|resulting|statements?|that|the software|to|treaty)\b))"
+    # A full stop after an initial or title, or before the rest of a name, ends no sentence.
+    r"[^.\n]*+(?:(?:(?<=\b(?:\p{L}|dr|mr|mrs|ms|st))\.|\.(?![ \t]+\p{L})|\.(?=[ \t]+(?:and|co|http|https|inc|llc|ltd|or)\b))[^.\n]*+){0,50}\.?")
+RESERVED = r"\ball rights reserved\b|<copyright notice>"
+
 # Parties that the BSD licences name, between the words around them.
 PARTIES = (r"\b(neither the names? of|software is provided by|in no event shall)(?: \S+){1,12}? "
            r"(nor the names of|and contributors|or contributors)\b")
@@ -54,7 +64,7 @@ TERMS_END = "END OF TERMS AND CONDITIONS"
 
 def canonical(text: Column) -> Column:
     """The form in which texts are compared."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|\(c\)|©|all rights reserved)\b?.*$", " ")
+    lines = F.regexp_replace(F.lower(text), f"{STATEMENT}|{RESERVED}", " ")
     words = F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
     words = F.regexp_replace(F.regexp_replace(words, PARTIES, "$1 $2"), CHANGING, "")
     return reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS.items(), words)
@@ -66,12 +76,14 @@ def digest(text: Column) -> Column:
 
 def copies(licence: str, text: str) -> list[str]:
     """A whole licence as it is passed on: with or without a title and the advice that follows its terms."""
-    titles = [f"{licence} License", *NAMES.get(licence, [])]
+    names = [f"{licence} License", *NAMES.get(licence, [])]
+    titles = [f"{the}{name}{short}" for the, name, short in product(["", "The "], names, ["", f" ({licence})"])]
     first, _, rest = text.partition("\n")
     body = rest if first.strip() in titles else text
     terms, end, advice = body.partition(TERMS_END)
-    bodies = [body, terms, terms + end] if advice else [body]
-    return [f"{title}\n{part}" for title in ["", *titles] for part in bodies]
+    if advice:  # the title is part of the terms
+        return [text, terms, terms + end]
+    return [f"{title}\n{body}" for title in ["", *titles]]
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -91,7 +103,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     Takes doc_id and text, and ``known`` with one row (licence, digest) per
     digest.  Returns doc_id, line (0 for the whole text, else the line's number
     from 1), licence and n_chars of the matched text, for every match.  NULL,
-    empty texts and texts of copyright lines alone match nothing.  A one-line
+    empty texts and texts of copyright statements alone match nothing.  A one-line
     document matches as a whole and as line 1.  Repeated rows repeat their
     matches.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 import zlib
 
 import numpy as np
@@ -75,6 +76,17 @@ def test_whole_licences_are_known(spark, make_docs):
     assert {r.doc_id: r.licence for r in found} == dict(enumerate([*names, "BSD-3-Clause", "Apache-2.0"]))
 
 
+def test_only_the_copyright_statement_is_left_out(spark, make_docs):
+    isc = (licences.TEXTS / "ISC.txt").read_text()
+    wrapped = "\n\n".join(textwrap.fill(part, 73) for part in isc.split("\n\n"))
+    assert "\ncopyright notice and this" in wrapped
+    # People and companies are made up for the test.
+    docs = make_docs([(1, wrapped), (2, "(c) 2021 J. Madeup. Licensed under CC BY 4.0."), (3, "Copyright 2020 Madeup Inc. All rights reserved."),
+                      (4, "© Madeup Co. Ltd. and others. This work is licensed under CC0 1.0."), (5, wrapped.replace("<year> <owner>", "2019, Dr. A. Madeup"))])
+    found = licences.scan_licences(docs, licences.known_licences(spark)).where("line = 0").collect()
+    assert {r.doc_id: r.licence for r in found} == {1: "ISC", 2: "CC-BY-4.0", 4: "CC0-1.0", 5: "ISC"}
+
+
 def test_main_text_without_semantic_tags():
     long = "This is the text of the story and it is told in a way that all of us can read to the end. " * 4
     page = (f"<div><a href=/>Home</a> <a href=/n>News</a></div><div>{long}</div><div>Short one.</div><div>{long}</div>"
