@@ -5,7 +5,7 @@ Everything here is a column expression, so texts never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repute.llm.tables import read_table
@@ -14,11 +14,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of the words standing in three-word windows found twice or more
 MAX_REMOVED = 30   # percent of the characters that cleaning may take from a kept document
+MIN_MARKED, MARKED = 3, 25  # a line fails if so many of its words, and so many percent of them, hold marks
+# From a mark such as | # * $ % to the end of its word; the signs of numbers, as in 5%, $20 and #1, are none.
+MARK = r"(?:[*&|<>]|[#$](?!\d)|(?<!\d)%)[^\x20\x09-\x0D]*"
 
-# A line fails if one of these patterns is found in it.
+# A line also fails if one of these patterns is found in it.
 LINE_RULES = {
-    # three or more marks such as | # * $ % within any six words
-    "symbols": r"(?:[#*$%&|<>]\S*(?:\s+\S+){0,2}?\s+\S*){2}[#*$%&|<>]",
     # several words in a row that each end in repeated exclamation or question marks
     "shouting": r"(?:[!?]{2,}\s+\S+){2}[!?]{2}",
     # short entries between separators: "Home | About | Contact", "News > Sport > Results"
@@ -33,6 +34,12 @@ LINE_RULES = {
 }
 
 
+def _marked(line: Column) -> Column:
+    """Whether a line holds marks in many of its words; a few close together do not condemn a long line."""
+    marks = F.regexp_count(line, F.lit(MARK))
+    return (marks >= MIN_MARKED) & (100 * marks >= MARKED * F.regexp_count(line, F.lit(WORD)))
+
+
 def _measures(docs: DataFrame) -> DataFrame:
     """The input with its lines, word counts and repetition counts."""
     blank = " \t\n\x0b\f\r"
@@ -81,7 +88,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     packed = docs.select(F.struct(*others).alias("row") if others else F.lit(None).alias("row"), "text")
     failing = "|".join(f"(?:{rule})" for rule in LINE_RULES.values() if not rule.startswith("(?i)"))
     notices = LINE_RULES["boilerplate"]
-    passing = F.filter(F.split("_text", "\n"), lambda line: ~line.rlike(failing) & ~line.rlike(notices))
+    passing = F.filter(F.split("_text", "\n"), lambda line: ~line.rlike(failing) & ~line.rlike(notices) & ~_marked(line))
     cleaned = _measures(packed).withColumn("_clean", F.array_join(passing, "\n"))
     removed = F.length("_text") - F.length("_clean")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

@@ -34,3 +34,11 @@ def test_junk_goes_and_prose_stays(make_docs):
         [(0, good), (1, good + "\nHome | News | Sport | About\nAll rights reserved."), *junk.items()])).collect()}
     assert [i for i, r in sorted(rows.items()) if r.kept] == [0, 1]
     assert rows[0].text == rows[1].text == good
+
+
+def test_a_few_percentages_do_not_condemn_a_line(make_docs):
+    figures = "Sales rose 5%, 6% and 7% in three years."
+    long, more = (prose(seed, 200).replace("\n", " ") for seed in (3, 4))
+    texts = [f"{long} {figures} {more}", f"{long}\n{figures}", f"{long} one | two | three | four. {more}"]
+    rows = {r.doc_id: r for r in clean_lines(make_docs(enumerate(texts))).collect()}
+    assert [(rows[i].kept, rows[i].text) for i in range(3)] == [(True, text) for text in texts]
