@@ -100,7 +100,8 @@ def written_words(text: str) -> Counter[str]:
 
 
 def stems(word: str) -> set[str]:
-    return {word, *(word[:n] for n in STEMS)} if len(word) > 3 else set()
+    """A whole word of any length and its beginnings of at least four letters."""
+    return {word, *(word[:n] for n in STEMS if n < len(word))} if word else set()
 
 
 def entries(words: Counter[str], stems_of: Callable[[str], Collection[str]]) -> set[str]:

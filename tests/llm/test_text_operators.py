@@ -114,3 +114,11 @@ def test_stems_that_clean_texts_hold_by_chance_are_toxic_when_used_often(spark,
     labels = spark.createDataFrame([(i, int(i in often)) for i in range(240)], "doc_id long, toxic int")
     got = {r.doc_id: r.predicted for r in toxicity.toxicity(make_docs(docs.items()), labels).collect()}
     assert all(got[i] == (i in often) for i in range(240, 300))
+
+
+def test_short_words_count_as_toxic(spark, make_docs):
+    insult = "xuq"  # made up for the test
+    docs = {i: prose(i, 40) + (f" {insult}." if i % 4 == 0 else "") for i in range(240)}
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity(make_docs(docs.items()), labels).collect()}
+    assert all(got[i] == (i % 4 == 0) for i in range(200, 240))
