@@ -1,8 +1,8 @@
 """Main text of web pages by block rules in two passes.
 
 The first pass judges each block of text by its container, its share of linked
-text, its length and its density of stop words.  Short and middling blocks stay
-undecided.  The second pass gives them the label of the nearest decided
+text, its length and its density of stop words, or its sentences where the
+language has no stop words here.  Short and middling blocks stay undecided.  The second pass gives them the label of the nearest decided
 neighbours.
 """
 
@@ -43,6 +43,10 @@ nach nicht noch nur oder sein sich sie sind so über um und uns vom von vor war
 """.split())
 MAX_LINKED, SHORT, LONG, FEW_STOPS, MANY_STOPS = 0.3, 70, 200, 0.15, 0.25
 EDGES = re.compile(r"^\W+|\W+$")
+# Prose in languages without stop words here is told from lists by its sentences.
+SENTENCE_END = re.compile(r"[.!?…։۔؟।။።](?=\W*(?:\s|$))|[。！？]")
+SENTENCE, UNSPACED = 25, 15  # characters of a sentence at least; of a word on average, where words are not set apart
+WIDE = re.compile("[\u2e80-\u9fff\uac00-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")  # characters that say as much as three letters
 
 
 def blocks(page: str) -> Iterator[tuple[str, int, str]]:
@@ -89,41 +93,52 @@ def blocks(page: str) -> Iterator[tuple[str, int, str]]:
     yield from close()
 
 
+def size(text: str) -> int:
+    """Length of a text in letters."""
+    return len(text) if text.isascii() else len(text) + 2 * len(WIDE.findall(text))
+
+
 def first_pass(text: str, linked: int, container: str) -> bool | None:
     """Whether a block is main text; None if it is too short or middling to tell."""
     if container:
         return container == "main"
     if linked > MAX_LINKED * len(text):
         return False
-    if len(text) < SHORT:
+    letters = size(text)
+    if letters < SHORT:
         return None
     words = [EDGES.sub("", word) for word in text.lower().split()]
     stops = sum(word in STOP_WORDS for word in words) / len(words)
-    if stops >= MANY_STOPS and len(text) >= LONG:
+    if stops >= MANY_STOPS and letters >= LONG:
         return True
-    return None if stops >= FEW_STOPS else False
+    if stops >= FEW_STOPS:
+        return None
+    ends = len(SENTENCE_END.findall(text))
+    if ends and letters >= SENTENCE * ends:
+        return True if letters >= LONG else None
+    return None if letters >= UNSPACED * len(words) else False
 
 
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks joined by spaces.
 
-    An undecided block follows its nearest decided neighbours; where those on
-    either side differ, it is kept only if the main text is nearer.  Without any
-    decided block, the middling ones are kept and the short ones are not.
+    An undecided block of middling length is kept if a decided neighbour is main
+    text.  A short one follows its nearest neighbour, and of two equally near the
+    one after it, as headlines do.  Without any block that is surely main text,
+    the middling ones are kept and the short ones are not.
     """
     found = list(blocks(page or ""))
     labels = [first_pass(*block) for block in found]
-    decided = [i for i, label in enumerate(labels) if label is not None]
-    kept = []
-    for i, (text, _, _) in enumerate(found):
-        label = labels[i]
-        if label is None:
+    long_enough = [size(text) >= SHORT for text, _, _ in found]
+    if True not in labels:
+        labels = [middling if label is None else label for label, middling in zip(labels, long_enough)]
+    for middling in (True, False):
+        decided = [i for i, label in enumerate(labels) if label is not None]
+        for i in [i for i, label in enumerate(labels) if label is None and long_enough[i] == middling]:
             at = bisect(decided, i)
-            near = [(abs(i - j), labels[j]) for j in decided[max(at - 1, 0):at + 1]]
-            label = min(near)[1] if near else len(text) >= SHORT
-        if label:
-            kept.append(text)
-    return " ".join(kept)
+            near = [(abs(i - j), -j) for j in decided[max(at - 1, 0):at + 1]]
+            labels[i] = any(labels[-j] for _, j in near) if middling else labels[-min(near)[1]]
+    return " ".join(text for (text, _, _), label in zip(found, labels) if label)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

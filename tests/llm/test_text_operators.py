@@ -96,6 +96,19 @@ def test_main_text_without_semantic_tags():
     assert html_text.main_text(None) == html_text.main_text("<nav>Menu</nav>") == ""
 
 
+@pytest.mark.parametrize("story", [
+    "Wczoraj rano nad jeziorem spotkali się rybacy z całej okolicy. Rozmawiali o pogodzie, cenach łodzi i dawnych czasach.",
+    "Вчера утром рыбаки собрались у озера. Они говорили о погоде, ценах на лодки и старых временах.",
+    "昨天早上，附近的渔民聚集在湖边。他们谈论天气、船的价格和过去的日子。",
+    "เมื่อเช้าวานนี้ชาวประมงมารวมตัวกันที่ริมทะเลสาบ พวกเขาคุยกันเรื่องอากาศและราคาเรือและวันเก่าๆ"])
+@pytest.mark.parametrize("times", [1, 4])
+def test_main_text_in_languages_without_stop_words(story, times):
+    text = " ".join([story] * times)
+    goods = "Lamps Chairs Tables Shelves Carpets Mirrors Curtains Pillows Blankets Candles Baskets Clocks"
+    page = f"<div><a href=/>Home</a></div><div>{text}</div><div>{text}</div><div>{goods}</div>"
+    assert html_text.main_text(page) == f"{text} {text}"
+
+
 def test_disguised_toxic_words_are_restored(spark, make_docs):
     insult = "grubnok"  # made up for the test
     docs = {i: prose(i, 40) + (f" {insult}." if i % 4 == 0 else "") for i in range(200)}
