@@ -20,16 +20,30 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with ``row_key``, since a doc_id may be missing or repeated; written, so that the keys stay."""
+    return stage(docs.select(F.monotonically_increasing_id().alias("row_key"), *DOCUMENT_COLUMNS), "keyed")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    others = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(DOCUMENT_COLUMNS)
+    """One row of each group of near-duplicates, the one with the smallest doc_id."""
+    rows = with_row_keys(docs)
+    found = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = stage(found.select(F.col("doc_id").alias("row_key"), "component_id")
+                   .join(rows.select("row_key", "doc_id"), "row_key"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    others = groups.select("row_key").join(kept, "row_key", "left_anti")
+    return rows.join(others, "row_key", "left_anti").select(DOCUMENT_COLUMNS)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.contaminated(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(DOCUMENT_COLUMNS)
+    rows = with_row_keys(docs)
+    found = decontamination.contaminated(rows.select(F.col("row_key").alias("doc_id"), "text"),
+                                         read_table(spark, folder, "benchmark"))
+    held = found.select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(held, "row_key", "left_anti").select(DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
