@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repute.llm.tables import read_table
@@ -137,16 +137,15 @@ def remove_repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     place = F.struct("doc_id", "at")
 
-    def repeated(found: DataFrame, key: str) -> DataFrame:
-        """Rows whose key stands in more than one place, with the first of these."""
+    def repeated(found: DataFrame, key: str, *first: Column) -> DataFrame:
+        """Rows whose key stands more than once, with aggregates over all rows of the key."""
         # Written first, so that Spark can split the rows of a very common key when it joins them.
-        first = stage(found.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                      .where("first < last").select(key, "first"), f"first-{key}s")
-        return found.join(first, key)
+        often = stage(found.groupBy(key).agg(F.count("*").alias("n"), *first).where("n > 1").drop("n"), f"repeated-{key}s")
+        return found.join(often, key)
 
     seeds = repeated(stage(_seeds(texts, words), "seeds"), "seed").groupBy("doc_id").agg(F.collect_list("at").alias("seeds"))
     windows = stage(_windows(texts.join(seeds, "doc_id"), words), "windows")
-    covered = (repeated(windows, "span").where(place > F.col("first"))
+    covered = (repeated(windows, "span", F.min(place).alias("first")).where(place > F.col("first"))
                .groupBy("doc_id").agg(F.collect_list("at").alias("windows"),
                                       F.collect_set("first.doc_id").alias("first_doc_ids")))
 
