@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from ..operators import audits as au
 from ..operators import flair as fl
+from ..operators import inquiries as iq
 from ..operators import reports as rp
 from ..operators import scope as sc
 from ..operators import trades as tr
 from ..operators import trees
 from ..operators.scope import Scope
+from ..session import scratch_dir
 from ..sources import dumps as du
 from ..sources.flair_pages import latest_displayed_flair as _latest
 from ..sources.tables import Tables
@@ -355,3 +357,54 @@ def count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_flair(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.stale_flair(_t(spark, data_dir).flair)
+
+
+# -- inquiries -------------------------------------------------------------------
+
+def misspelled_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return iq.misspelled_tags(t.messages, t.users, t.threads)
+
+
+def edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    comments = du.flatten_comment_tree(t.thread_dumps, t.threads, with_given_body=True)
+    return iq.edit_history(comments.withColumn("body", F.col("given_body")), t.fetched_replies, t.messages)
+
+
+def unexplained_flair(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return iq.unexplained_flair(t.flair_pages, t.messages)
+
+
+def audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return iq.audit_ledger(t.messages, t.credits)
+
+
+def undeserved_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return iq.undeserved_credits(t.credits, t.messages)
+
+
+def double_claims(spark: SparkSession, data_dir: str, days: float = 7) -> DataFrame:
+    t = _t(spark, data_dir)
+    return iq.double_claims(t.messages, t.users, t.threads, t.credits, days)
+
+
+def reputation_at_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return iq.reputation_at_trade(t.messages, t.users, t.threads, t.flair_pages)
+
+
+def publish_user_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one JSON document per user and return what was written.
+
+    Each task writes a range of users, one line per user; without ``out_dir`` the
+    files go below the shared folder of the session.
+    """
+    t = _t(spark, data_dir)
+    pages = iq.user_pages(t.messages, t.users, t.threads, t.flair)
+    out_dir = out_dir or scratch_dir(spark, "user-pages")
+    pages.write.mode("errorifexists").json(out_dir)
+    return spark.read.schema(pages.schema).json(out_dir)

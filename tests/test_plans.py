@@ -23,6 +23,8 @@ REPORTS = [
     "displayed_counts", "reconcile_counts", "render_flair", "preview_flair",
     "resolve_overrides", "user_profiles", "leaderboard", "publish_leaderboard",
     "backfill_flair", "count_drift", "thread_health", "stale_flair",
+    "misspelled_tags", "edit_history", "unexplained_flair", "audit_ledger", "undeserved_credits",
+    "double_claims", "reputation_at_trade",
 ]
 LEDGER = ["credit_decisions", "apply_credits", "credit_labels", "action_outbox",
           "credit_single_thread", "review_confirmations", "credit_if_in_sync",
