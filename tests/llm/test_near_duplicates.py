@@ -41,6 +41,7 @@ def _expected(docs: dict[int, str], size: int, percent: int) -> dict[int, int]:
 
 def test_components_equal_all_pairs(make_docs, monkeypatch):
     monkeypatch.setattr(near, "BLOCK_DOCS", 10)  # so that groups are cut into blocks
+    monkeypatch.setattr(near, "BLOCK_SIGNATURES", 20)
     texts = [t for seed in range(6) for t in _family(seed, 25)] + [prose(100 + i, 40) for i in range(30)]
     texts += ["", "one", "One", "one two", "a b c d e f", "a b c d e f g"]
     random.Random(1).shuffle(texts)
