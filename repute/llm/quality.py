@@ -21,9 +21,7 @@ MARK = r"(?:[*&|<>]|[#$](?!\d)|(?<!\d)%)[^\x20\x09-\x0D]*"
 # A line also fails if one of these patterns is found in it.
 LINE_RULES = {
     # several words in a row that each end in repeated exclamation or question marks
-    "shouting": r"(?:[!?]{2,}\s+\S+){2}[!?]{2}",
-    # short entries between separators: "Home | About | Contact", "News > Sport > Results"
-    "navigation": r"^\s*\S+(?:\s+\S+){0,3}(?:\s+[|>»•·/]\s+\S+(?:\s+\S+){0,3}){2,}\s*$",
+    "shouting": r"(?:[!?]{2}\s+\S+){2}[!?]{2}",
     # notices that sites print on every page
     "boilerplate": r"(?i)^\s*(?:all rights reserved|(?:we|this (?:site|website)) uses? cookies|accept (?:all )?cookies"
                    r"|please enable javascript|javascript is (?:disabled|required)|privacy policy|terms of (?:use|service)"
@@ -32,6 +30,15 @@ LINE_RULES = {
     # up to three words without closing punctuation, as in menus and buttons
     "unpunctuated": r"^\s*\S+(?:\s+\S+){0,2}(?<![.!?:;,\"'”’»…)\]。！？؟।])\s*$",
 }
+# Navigation: three or more short entries between separators, as in "Home | About | Contact" or "News > Sport > Results".
+SEPARATOR = r"\s+[|>»•·/]\s+"
+ENTRY = r"^\s*\S+(?:\s+\S+){0,3}\s*$"
+
+
+def _navigation(line: Column) -> Column:
+    """Whether a line is navigation; it is split, since one pattern for lines of any length would recurse per entry."""
+    entries = F.split(line, SEPARATOR)
+    return line.rlike(SEPARATOR) & (F.size(entries) >= 3) & F.forall(entries, lambda entry: entry.rlike(ENTRY))
 
 
 def _marked(line: Column) -> Column:
@@ -88,7 +95,8 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     packed = docs.select(F.struct(*others).alias("row") if others else F.lit(None).alias("row"), "text")
     failing = "|".join(f"(?:{rule})" for rule in LINE_RULES.values() if not rule.startswith("(?i)"))
     notices = LINE_RULES["boilerplate"]
-    passing = F.filter(F.split("_text", "\n"), lambda line: ~line.rlike(failing) & ~line.rlike(notices) & ~_marked(line))
+    passing = F.filter(F.split("_text", "\n"), lambda line: ~line.rlike(failing) & ~line.rlike(notices)
+                       & ~_navigation(line) & ~_marked(line))
     cleaned = _measures(packed).withColumn("_clean", F.array_join(passing, "\n"))
     removed = F.length("_text") - F.length("_clean")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

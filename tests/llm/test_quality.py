@@ -42,3 +42,14 @@ def test_a_few_percentages_do_not_condemn_a_line(make_docs):
     texts = [f"{long} {figures} {more}", f"{long}\n{figures}", f"{long} one | two | three | four. {more}"]
     rows = {r.doc_id: r for r in clean_lines(make_docs(enumerate(texts))).collect()}
     assert [(rows[i].kept, rows[i].text) for i in range(3)] == [(True, text) for text in texts]
+
+
+def test_very_long_lines_do_no_harm(make_docs):
+    """One line for each rule, of 100,000 parts."""
+    many, good = 100_000, prose(6, 200)
+    lines = {"navigation": "cell | " * many + "cell", "no navigation": "one two three four five | " * many + "end",
+             "shouting": "!" * many, "more shouting": "!! " + "!" * many, "and more": "WOW!! " * many, "spaces": "a" + " " * many + "b",
+             "one word": "x" * many, "notice": "Read more" + " x" * many, "marks": "| " * many, "dots": ". " * many}
+    gone = {"navigation", "and more", "spaces", "one word", "marks"}
+    rows = {r.doc_id: r for r in clean_lines(make_docs(enumerate(f"{good}\n{line}" for line in lines.values()))).collect()}
+    assert {name for i, name in enumerate(lines) if rows[i].text == good} == gone
