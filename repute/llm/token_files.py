@@ -24,18 +24,25 @@ from pyspark.sql import functions as F
 from repute.llm.tables import read_table
 from repute.session import scratch_dir
 
-WORD = re.compile(r"[^ \t-\r]+")
-CACHED_WORDS = 1_000_000  # ids kept per Python worker; beyond them the cache starts anew
+CACHED_WORDS = 1_000_000  # whose ids a Python worker keeps, and as many units; beyond them it starts anew
 ROWS_AT_ONCE = 200
 ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20)}
 
 
+# Letters, then marks, each of which a tokenizer may take as one unit; apostrophes may begin a unit with letters.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+UNITS_AT_ONCE = 1000
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
     Right for tokenizers that drop white space and never join characters
-    across it: then the ids of a text are those of its words in turn.
+    across it: then the ids of a text are those of its words in turn.  If the
+    tokenizer also reads lower case, keeps letters and marks apart and ends each
+    of these units with a token of its own kind, new words are put together
+    from units, of which there are fewer, and many units are encoded in one text.
     """
 
     def __init__(self, path: str) -> None:
@@ -43,18 +50,54 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [WORD.findall(text or "") for text in texts]
-        fresh = list({word for text in words for word in text if word not in self.known})
-        if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known = {}
-            fresh = list({word for text in words for word in text})
-        for word, found in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False)):
+        self.known: dict[bytes, bytes] = {}
+        self.units: dict[str, bytes] = {"": b""}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closes = None
+        if suffix and self._same(["ÉA", "éa!", "éa", "!"]):
+            self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _same(self, words: list[str]) -> bool:
+        """Whether case does not matter and a word is the sum of its letters and its marks."""
+        upper, both, letters, marks = (found.ids for found in self.tokenizer.encode_batch(words, add_special_tokens=False))
+        return upper == letters and both == letters + marks
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words."""
+        parts, rest = {}, []
+        for word in words:
+            found = self.closes is not None and PLAIN.fullmatch(word.decode())
+            if found:
+                parts[word] = (found[1].lower(), found[2])
+            else:
+                rest.append(word)
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in rest], add_special_tokens=False)
+        for word, found in zip(rest, encoded):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([self.known[word] for word in text]) for text in words]
+        fresh = list({unit for both in parts.values() for unit in both if unit not in self.units})
+        joined = [fresh[i:i + UNITS_AT_ONCE] for i in range(0, len(fresh), UNITS_AT_ONCE)]
+        texts = [" ".join(units) for units in joined]
+        for units, found in zip(joined, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+            for unit, start, end in zip(units, [0, *ends], ends, strict=False):
+                self.units[unit] = data[start:end]
+        for word, (letters, marks) in parts.items():
+            self.known[word] = self.units[letters] + self.units[marks]
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """The ids of each text, given in UTF-8, as little-endian unsigned 32-bit integers."""
+        words = [(text or b"").split() for text in texts]  # at ASCII white space
+        fresh = set().union(*words).difference(self.known)
+        if len(self.known) + len(fresh) > CACHED_WORDS:
+            self.known, fresh = {}, set().union(*words)
+            if len(self.units) > CACHED_WORDS:
+                self.units = {"": b""}
+        if fresh:
+            self._learn(list(fresh))
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, text)) for text in words]
 
 
 @cache
@@ -76,7 +119,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
         for batch in batches:
             for first in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(first, ROWS_AT_ONCE)
-                ids = [found + end for found in _encoder(tokenizer).encode(part.column(1).to_pylist())]
+                ids = [found + end for found in _encoder(tokenizer).encode(part.column(1).cast(pa.binary()).to_pylist())]
                 sizes = np.array([len(found) // 4 for found in ids], np.int64)
                 ends = np.cumsum(sizes)
                 flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
@@ -99,7 +142,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (rows.groupBy("shard").agg(F.sum("n_tokens").alias("held"))  # one row per written file
               .select("shard", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("shards_before")))
-    return rows.join(shards, "shard").select(
+    return rows.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("shards_before") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
 
 
