@@ -35,6 +35,8 @@ BLOCK_SIGNATURES = 20_000  # what one side of a comparison of registers holds
 SMALL_GROUP = 16  # up to this size, all members of many groups are compared in one step
 PAIRS_AT_ONCE = 10_000
 
+# For each bucket, itself and then all others in a random but fixed order.
+_BORROWED = np.argsort(np.where(np.eye(BUCKETS, dtype=bool), U64(0), mix(np.arange(BUCKETS ** 2, dtype=U64).reshape(BUCKETS, -1), 3)), axis=1)
 _EDGES = np.arange(BUCKETS, dtype=U64) << U64(REST)
 
 
@@ -65,10 +67,13 @@ def registers(shingle_set: np.ndarray) -> np.ndarray:
 
 
 def bands(register: np.ndarray) -> np.ndarray:
-    """One hash for every eight registers in a row; an empty bucket borrows from the next full one."""
-    full = np.flatnonzero(register)
-    near = full[np.searchsorted(full, np.arange(BUCKETS)) % len(full)]
-    steps = (near - np.arange(BUCKETS)) % BUCKETS
+    """One hash for every eight registers in a row.
+
+    An empty bucket borrows from the first full one in an order of its own, so
+    that the bands of a short text do not all rest on the same few shingles.
+    """
+    steps = np.argmax(register[_BORROWED] > 0, axis=1)
+    near = _BORROWED[np.arange(BUCKETS), steps]
     filled = (register[near].astype(U64) << U64(16)) | steps.astype(U64)
     rows = filled.reshape(-1, ROWS_PER_BAND)
     weights = mix(np.arange(ROWS_PER_BAND, dtype=U64), 1) | U64(1)
