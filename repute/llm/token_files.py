@@ -12,12 +12,12 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from repute.llm.tables import read_table
 from repute.session import scratch_dir
 
 CACHED_WORDS = 1_000_000  # whose ids a Python worker keeps, and as many units; beyond them it starts anew
-ROWS_AT_ONCE = 200
+ROWS_AT_ONCE = 2000
 ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20)}
 
@@ -50,7 +50,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
         self.units: dict[str, bytes] = {"": b""}
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.closes = None
@@ -63,41 +63,51 @@ class WordEncoder:
         upper, both, letters, marks = (found.ids for found in self.tokenizer.encode_batch(words, add_special_tokens=False))
         return upper == letters and both == letters + marks
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of new words."""
-        parts, rest = {}, []
+        known, units, joined, rest, fresh = self.known, self.units, [], [], {}
+        plain = PLAIN.fullmatch if self.closes is not None else lambda _: None
         for word in words:
-            found = self.closes is not None and PLAIN.fullmatch(word.decode())
-            if found:
-                parts[word] = (found[1].lower(), found[2])
+            text = word.decode()
+            found = plain(text)
+            if found is None:
+                rest.append((word, text))
+                continue
+            letters, marks = found[1].lower(), found[2]
+            if letters in units and marks in units:
+                known[word] = units[letters] + units[marks]
             else:
-                rest.append(word)
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in rest], add_special_tokens=False)
-        for word, found in zip(rest, encoded):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        fresh = list({unit for both in parts.values() for unit in both if unit not in self.units})
-        joined = [fresh[i:i + UNITS_AT_ONCE] for i in range(0, len(fresh), UNITS_AT_ONCE)]
-        texts = [" ".join(units) for units in joined]
-        for units, found in zip(joined, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                joined.append((word, letters, marks))
+                fresh[letters] = fresh[marks] = None
+        encode = self.tokenizer.encode_batch_fast
+        for (word, _), found in zip(rest, encode([text for _, text in rest], add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        names = [unit for unit in fresh if unit not in units]
+        groups = [names[i:i + UNITS_AT_ONCE] for i in range(0, len(names), UNITS_AT_ONCE)]
+        for group, found in zip(groups, encode([" ".join(group) for group in groups], add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
             data, ends = ids.tobytes(), (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
-            for unit, start, end in zip(units, [0, *ends], ends, strict=False):
-                self.units[unit] = data[start:end]
-        for word, (letters, marks) in parts.items():
-            self.known[word] = self.units[letters] + self.units[marks]
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """The ids of each text, given in UTF-8, as little-endian unsigned 32-bit integers."""
-        words = [(text or b"").split() for text in texts]  # at ASCII white space
-        fresh = set().union(*words).difference(self.known)
-        if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known, fresh = {}, set().union(*words)
-            if len(self.units) > CACHED_WORDS:
-                self.units = {"": b""}
-        if fresh:
-            self._learn(list(fresh))
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, text)) for text in words]
+            units.update(zip(group, [data[start:end] for start, end in zip([0, *ends], ends)], strict=True))
+        for word, letters, marks in joined:
+            known[word] = units[letters] + units[marks]
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each closed by ``end_id``, and where each text begins (one more than texts)."""
+        if len(self.known) > CACHED_WORDS:
+            self.known = {b"": b""}
+        if len(self.units) > CACHED_WORDS:
+            self.units = {"": b""}
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        names = words.dictionary.cast(pa.binary()).to_pylist()
+        self._learn({word for word in names if word not in self.known})
+        found = [*map(self.known.__getitem__, names), np.array([end_id], "<u4").tobytes()]
+        sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+        ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.frombuffer(b"".join(found), "<i4"))
+        ends = np.cumsum(split.value_lengths().to_numpy())
+        order = np.insert(words.indices.to_numpy(), ends, len(names))  # the end id counts as a last word of each text
+        cuts = np.append(0, np.cumsum(sizes[order])[ends + np.arange(len(ends))])
+        return ids.take(pa.array(order)).flatten().to_numpy(), cuts
 
 
 @cache
@@ -112,22 +122,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
     texts give that id alone.  Rows without doc_id come first, and rows that
     repeat a doc_id follow each other.  An empty table gives no rows.
     """
-    end = array("I", [end_id]).tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
             for first in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(first, ROWS_AT_ONCE)
-                ids = [found + end for found in _encoder(tokenizer).encode(part.column(1).cast(pa.binary()).to_pylist())]
-                sizes = np.array([len(found) // 4 for found in ids], np.int64)
-                ends = np.cumsum(sizes)
-                flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+                ids, cuts = _encoder(tokenizer).encode(part.column(1), end_id)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes), pa.array(written + ends - sizes),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), flat)],
+                    [part.column(0), pa.array(np.diff(cuts)), pa.array(written + cuts[:-1]),
+                     pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids))],
                     ["doc_id", "n_tokens", "shard_start", "ids"])
-                written += int(ends[-1])
+                written += int(cuts[-1])
 
     placed = docs.select(F.col("doc_id").cast("long"), "text", F.crc32(F.col("text").cast("binary")).alias("tie"))
     rows = placed.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
