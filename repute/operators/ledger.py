@@ -259,16 +259,20 @@ def mega_thread(threads: DataFrame) -> DataFrame:
     return threads.filter(F.col("active") & F.col("name").startswith("Evergreen"))
 
 
-def credit_single_thread(messages: DataFrame, users: DataFrame, threads: DataFrame,
-                         credits: DataFrame | None, flair: DataFrame, displayed: DataFrame,
-                         thread_id: int) -> tuple[DataFrame, DataFrame]:
+def decide_single_thread(messages: DataFrame, users: DataFrame, threads: DataFrame,
+                         credits: DataFrame | None, thread_id: int) -> DataFrame:
+    """Verdicts on every confirmation of one thread, however old; 'received' alone does not confirm."""
+    window = window_set(messages, users, threads, thread_id=thread_id)
+    return decide(messages, window, credits, words=(tx.CONFIRM,))
+
+
+def apply_single_thread(decisions: DataFrame, threads: DataFrame, flair: DataFrame, displayed: DataFrame,
+                        thread_id: int) -> tuple[DataFrame, DataFrame]:
     """Credit one thread against its community's flair only; existing rows only.
 
     Returns the new flair table and the labels ('Trades: n' + that
     community's emojis) of changed users.
     """
-    window = window_set(messages, users, threads, thread_id=thread_id)
-    decisions = decide(messages, window, credits, words=(tx.CONFIRM,))
     community = threads.filter(F.col("thread_id") == thread_id).select("community")
     shown = displayed_counts(displayed).join(community, "community", "left_semi")
     stored = flair.select("user_key", F.when(F.col("trade_count").isNull()

@@ -151,12 +151,17 @@ def trade_history(spark: SparkSession, data_dir: str, scope: Scope = None,
     return tr.trade_history(t.messages, t.users, t.threads, scope, user)
 
 
-def publish_trade_history(spark: SparkSession, data_dir: str, out_dir: str, scope: Scope = None,
+def publish_trade_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, scope: Scope = None,
                           user: str | None = None) -> DataFrame:
-    """Write the trade history as JSON records (one object per line) and return it."""
+    """Write the trade history as JSON records, one object per line, and return what was written.
+
+    Without ``out_dir`` the files go below the shared folder of the session.
+    """
     rows = trade_history(spark, data_dir, scope, user)
-    rows.write.mode("errorifexists").json(out_dir)
-    return rows
+    out_dir = out_dir or scratch_dir(spark, "trade-history")
+    times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    rows.write.mode("errorifexists").options(**times).json(out_dir)
+    return spark.read.schema(rows.schema).options(**times).json(out_dir)
 
 
 def search_trade_history(spark: SparkSession, data_dir: str, q: str | None = None,
@@ -314,7 +319,9 @@ def leaderboard(spark: SparkSession, data_dir: str, search: str | None = None,
     return fl.leaderboard(t.flair, t.users, search, top)
 
 
-def publish_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the leaderboard as one JSON object {username: count} and return its rows."""
+    write_leaderboard_document(spark, data_dir, out_dir or scratch_dir(spark, "leaderboard"))
     t = _t(spark, data_dir)
     return fl.publish_leaderboard(t.flair, t.users)
 
