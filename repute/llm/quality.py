@@ -32,13 +32,13 @@ LINE_RULES = {
 }
 # Navigation: three or more short entries between separators, as in "Home | About | Contact" or "News > Sport > Results".
 SEPARATOR = r"\s+[|>»•·/]\s+"
-ENTRY = r"^\s*\S+(?:\s+\S+){0,3}\s*$"
+ENTRY = r"\S+(?:\s+\S+){0,3}"
 
 
 def _navigation(line: Column) -> Column:
     """Whether a line is navigation; it is split, since one pattern for lines of any length would recurse per entry."""
-    entries = F.split(line, SEPARATOR)
-    return line.rlike(SEPARATOR) & (F.size(entries) >= 3) & F.forall(entries, lambda entry: entry.rlike(ENTRY))
+    begins = line.rlike(rf"^\s*{ENTRY}(?:{SEPARATOR}{ENTRY}){{2}}")
+    return begins & F.forall(F.split(line, SEPARATOR), lambda entry: entry.rlike(rf"^\s*{ENTRY}\s*$"))
 
 
 def _marked(line: Column) -> Column:
