@@ -266,7 +266,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     names = stage(with_words.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "sets")
     sets = with_words.join(names, ["set_a", "set_b"]).where("doc_id = node").select(
         "node", "bands", "n_shingles", "registers")
-    groups = _candidate_groups(sets, percent)
+    # Written, so that its size is known and texts are shuffled only if it is large.
+    groups = stage(_candidate_groups(sets, percent), "groups")
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     links = components(_confirmed(whole, groups, size, percent))
     found = names.join(links, "node", "left").select(
