@@ -5,6 +5,8 @@ Everything here is a column expression, so texts never leave the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ LINE_RULES = {
     "unpunctuated": r"^\s*\S+(?:\s+\S+){0,2}(?<![.!?:;,\"'”’»…)\]。！？؟।])\s*$",
 }
 # Navigation: three or more short entries between separators, as in "Home | About | Contact" or "News > Sport > Results".
-SEPARATOR = r"\s+[|>»•·/]\s+"
+SEPARATORS = "|>»•·/"
+SEPARATOR = rf"\s+[{SEPARATORS}]\s+"
 ENTRY = r"\S+(?:\s+\S+){0,3}"
 
 
@@ -73,7 +76,8 @@ def _measures(docs: DataFrame) -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.expr("""aggregate(_repeats, struct(0L AS n, 0 AS upto),
                             (a, at) -> struct(a.n + at + 3 - greatest(a.upto, at) AS n, at + 3 AS upto)).n
-               """).alias("n_repeat_words"))
+               """).alias("n_repeat_words"),
+        reduce(Column.__or__, [F.col("_text").contains(mark) for mark in SEPARATORS]).alias("_separated"))
     # Generated rather than projected, so that filters on the counts do not compute them again.
     return repeats.select(*docs.columns, "_text", F.inline(F.array(counts)))
 
@@ -96,7 +100,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     failing = "|".join(f"(?:{rule})" for rule in LINE_RULES.values() if not rule.startswith("(?i)"))
     notices = LINE_RULES["boilerplate"]
     passing = F.filter(F.split("_text", "\n"), lambda line: ~line.rlike(failing) & ~line.rlike(notices)
-                       & ~_navigation(line) & ~_marked(line))
+                       & ~(F.col("_separated") & _navigation(line)) & ~_marked(line))
     cleaned = _measures(packed).withColumn("_clean", F.array_join(passing, "\n"))
     removed = F.length("_text") - F.length("_clean")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
