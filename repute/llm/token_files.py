@@ -9,6 +9,7 @@ whole corpus is its start in the shard plus the tokens of the shards before it.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
@@ -63,7 +64,7 @@ class WordEncoder:
         upper, both, letters, marks = (found.ids for found in self.tokenizer.encode_batch(words, add_special_tokens=False))
         return upper == letters and both == letters + marks
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words."""
         known, units, joined, rest, fresh = self.known, self.units, [], [], {}
         plain = PLAIN.fullmatch if self.closes is not None else lambda _: None
@@ -100,9 +101,15 @@ class WordEncoder:
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         words = split.flatten().dictionary_encode()
         names = words.dictionary.cast(pa.binary()).to_pylist()
-        self._learn({word for word in names if word not in self.known})
-        found = [*map(self.known.__getitem__, names), np.array([end_id], "<u4").tobytes()]
-        sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+        found = list(map(self.known.get, names))
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        gc.disable()  # nothing here refers to itself, and each collection would walk through all remembered words
+        self._learn([names[i] for i in gaps])
+        gc.enable()
+        for i in gaps:
+            found[i] = self.known[names[i]]
+        found.append(np.array([end_id], "<u4").tobytes())
+        sizes = np.array(list(map(len, found)), np.int64) // 4
         ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.frombuffer(b"".join(found), "<i4"))
         ends = np.cumsum(split.value_lengths().to_numpy())
         order = np.insert(words.indices.to_numpy(), ends, len(names))  # the end id counts as a last word of each text
