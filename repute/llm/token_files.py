@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from repute.llm.tables import read_table
 from repute.session import scratch_dir
 
-CACHED_WORDS = 1_000_000  # whose ids a Python worker keeps, and as many units; beyond them it starts anew
+CACHED_WORDS = 700_000  # whose ids a Python worker keeps, and as many units; beyond them it starts anew
 ROWS_AT_ONCE = 2000
 ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20)}
