@@ -1,9 +1,10 @@
 """Main text of web pages by block rules in two passes.
 
-The first pass judges each block of text by its container, its share of linked
-text, its length and its density of stop words, or its sentences where the
-language has no stop words here.  Short and middling blocks stay undecided.  The second pass gives them the label of the nearest decided
-neighbours.
+The first pass judges each block of text by its share of linked text, its length
+and its density of stop words, or its sentences where the language has no stop
+words here.  The containers around a block shift that verdict.  Short and middling
+blocks stay undecided.  The second pass gives them the label of the nearest
+decided neighbours.
 """
 
 from __future__ import annotations
@@ -19,17 +20,25 @@ from pyspark.sql import functions as F
 
 from repute.llm.tables import read_table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select|title)\b.*?(?:</\1\s*>|$)"
-                   r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S | re.I)
+# Comments, elements whose content is not text (svg may close itself), tags, declarations.  In a tag, quotes count only after "=".
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<svg(?:\s[^>]*)?/>"
+                   r"|<(script|style|noscript|template|svg|textarea|select|title)(?=[\s/>]).*?(?:</\1\s*>|$)"
+                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = {"article", "main"}
-ASIDE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "iframe", "object", "head"}
-# Words in class, id or role that mark a container as not part of the article.
-ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|"
-                         r"newsletter|subscribe|nav\w*|menu|breadcrumbs?|sidebar|widget|footer|masthead|share|social|"
-                         r"related|comments?|replies|respond|disqus|navigation|complementary|contentinfo)(?:$|[\s_-])", re.I)
+ASIDE = {"nav", "footer", "aside", "button", "menu", "dialog", "iframe", "object", "head"}
+LAYOUT = {"header", "form"}
+# Words in class, id or role of a container.  The first kind holds text by others or about the site, which reads like an
+# article; the second kind also names layouts that an article may stand in.
+ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|cookies?|consent|popup|modal|newsletter|subscribe|"
+                         r"breadcrumbs?|comments?|replies|respond|disqus|navigation|complementary|contentinfo)(?:$|[\s_-])", re.I)
+LAYOUT_NAMES = re.compile(r"(?:^|[\s_-])(?:promo\w*|banner|notice|nav\w*|menu|sidebar|widget|footer|masthead|share|social|"
+                          r"related)(?:$|[\s_-])", re.I)
+COMMENT_NAMES = re.compile(r"(?:^|\s)(?:comment|reply)", re.I)
+# Names that say what else a page has, as in "no-sidebar" or "with-comments".
+MODIFIERS = re.compile(r"(?<!\S)(?:no|not|with|without|has|have|hide|show)[_-]\S*", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 STOP_WORDS = set("""
@@ -49,11 +58,27 @@ SENTENCE, UNSPACED = 25, 15  # characters of a sentence at least; of a word on a
 WIDE = re.compile("[\u2e80-\u9fff\uac00-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")  # characters that say as much as three letters
 
 
+def container(name: str, attributes: str, outer: list[tuple[str, str]]) -> str:
+    """What a container says of its content: "main", "aside", "layout" (perhaps aside) or "" (nothing)."""
+    kind = outer[-1][1] if outer else ""
+    if name in ("html", "body"):
+        return kind
+    names = " ".join(next(filter(None, found.groups()), "") for found in NAMED.finditer(attributes))
+    names = MODIFIERS.sub("", names)
+    if name in MAIN and "aside" not in [k for n, k in outer if n in MAIN]:
+        return "aside" if kind and COMMENT_NAMES.search(names) else "main"
+    if name in ASIDE or ASIDE_NAMES.search(names):
+        return "aside"
+    if kind != "aside" and (LAYOUT_NAMES.search(names) or name in LAYOUT and not (name == "header" and kind == "main")):
+        return "layout"
+    return kind
+
+
 def blocks(page: str) -> Iterator[tuple[str, int, str]]:
-    """Text, linked characters and container ("main", "aside" or "") of each block, in page order."""
+    """Text, linked characters and container of each block, in page order."""
     parts: list[str] = []
     linked, in_link, upto = 0, False, 0
-    outer: list[tuple[str, str]] = []  # open containers with the kind each one gives its content
+    outer: list[tuple[str, str]] = []  # open containers with what each one says of its content
 
     def close() -> Iterator[tuple[str, int, str]]:
         text = " ".join("".join(parts).split())
@@ -83,13 +108,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, str]]:
             at = next((i for i in range(len(outer) - 1, -1, -1) if outer[i][0] == name), None)
             outer = outer[:at] if at is not None else outer
         elif name not in ("p", "li", "td", "tr", "th", "dt", "dd", "option"):  # these are often left open
-            names = " ".join(next(filter(None, found.groups()), "") for found in NAMED.finditer(token[4] or ""))
-            kind = outer[-1][1] if outer else ""
-            if name in MAIN and "aside" not in [k for n, k in outer if n in MAIN]:
-                kind = "main"
-            elif ASIDE_NAMES.search(names) or name in ASIDE and not (name == "header" and kind == "main"):
-                kind = "aside"
-            outer.append((name, kind))
+            outer.append((name, container(name, token[4] or "", outer)))
     yield from close()
 
 
@@ -98,10 +117,8 @@ def size(text: str) -> int:
     return len(text) if text.isascii() else len(text) + 2 * len(WIDE.findall(text))
 
 
-def first_pass(text: str, linked: int, container: str) -> bool | None:
-    """Whether a block is main text; None if it is too short or middling to tell."""
-    if container:
-        return container == "main"
+def judge(text: str, linked: int) -> bool | None:
+    """Whether a block reads like main text; None if it is too short or middling to tell."""
     if linked > MAX_LINKED * len(text):
         return False
     letters = size(text)
@@ -119,19 +136,42 @@ def first_pass(text: str, linked: int, container: str) -> bool | None:
     return None if letters >= UNSPACED * len(words) else False
 
 
+def first_pass(found: list[tuple[str, int, str]]) -> list[bool | None]:
+    """The label of each block by its text, shifted by its container.
+
+    In an article, a block that reads like main text or is undecided is kept, and
+    one that does not is undecided.  Text set aside goes.  So does text in layout
+    containers such as headers, forms and widgets, unless more of the page's prose
+    stands there than outside: then their names say nothing.
+    """
+    read = [judge(text, linked) for text, linked, _ in found]
+    prose = {"layout": 0, "main": 0, "": 0}
+    for (text, _, kind), label in zip(found, read):
+        if label and kind in prose:
+            prose[kind] += size(text)
+    shift = {"main": {True: True, None: True, False: None}, "aside": dict.fromkeys((True, None, False), False)}
+    if prose["layout"] <= prose["main"] + prose[""]:
+        shift["layout"] = shift["aside"]
+    return [shift[kind][label] if kind in shift else label for (_, _, kind), label in zip(found, read)]
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks joined by spaces.
 
     An undecided block of middling length is kept if a decided neighbour is main
     text.  A short one follows its nearest neighbour, and of two equally near the
-    one after it, as headlines do.  Without any block that is surely main text,
-    the middling ones are kept and the short ones are not.
+    one after it, as headlines do.  Text set aside by its container is no
+    neighbour.  Without any block that is surely main text, the middling ones are
+    kept, or else the short ones.
     """
     found = list(blocks(page or ""))
-    labels = [first_pass(*block) for block in found]
+    labels = first_pass(found)
+    found, labels = [list(kept) for kept in zip(*[
+        (block, label) for block, label in zip(found, labels) if label is not False or block[2] in ("", "main")])] or ([], [])
     long_enough = [size(text) >= SHORT for text, _, _ in found]
     if True not in labels:
-        labels = [middling if label is None else label for label, middling in zip(labels, long_enough)]
+        least = any(middling and label is None for label, middling in zip(labels, long_enough))
+        labels = [middling >= least if label is None else label for label, middling in zip(labels, long_enough)]
     for middling in (True, False):
         decided = [i for i, label in enumerate(labels) if label is not None]
         for i in [i for i, label in enumerate(labels) if label is None and long_enough[i] == middling]:
