@@ -36,15 +36,24 @@ def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
                   own.items(), F.lit(1.0))
 
 
+def _left_out(levels: list[str], weights: dict[str, dict[str, float]]) -> Column:
+    """Whether a leaf or a node above it has the weight 0."""
+    return reduce(lambda a, b: a | b, [_weight(level, weights) == 0 for level in levels])
+
+
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]],
                  budget: Column, max_epochs: int) -> DataFrame:
-    """Add ``budget``, the tokens each leaf shall give; ``leaves`` has the level columns and ``tokens``."""
-    tree = leaves.withColumn("_budget", budget.cast("double"))
+    """Add ``budget``, the tokens each leaf shall give; ``leaves`` has the level columns and ``tokens``.
+
+    What stands below a weight of 0 supplies nothing, and its siblings share its part.
+    """
+    usable = F.when(_left_out(levels, weights), F.lit(0)).otherwise(F.col("tokens"))
+    tree = leaves.withColumn("_budget", budget.cast("double")).withColumn("_usable", usable)
     for depth, level in enumerate(levels):
         above, node = levels[:depth], levels[:depth + 1]
-        supply = (tree.groupBy(*node).agg((max_epochs * F.sum("tokens")).cast("double").alias("_supply"),
+        supply = (tree.groupBy(*node).agg((max_epochs * F.sum("_usable")).cast("double").alias("_supply"),
                                           F.first("_budget").alias("_given"))
-                  .withColumn("_weight", _weight(level, weights)))
+                  .withColumn("_weight", F.when(_weight(level, weights) > 0, _weight(level, weights)).otherwise(F.lit(1.0))))
         siblings = Window.partitionBy(*above, F.lit(0)).orderBy(F.col("_supply") / F.col("_weight"), level)
         before = siblings.rowsBetween(Window.unboundedPreceding, -1)
         onward = siblings.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -58,7 +67,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         parts = shared.select(*[F.col(c).alias(f"_{c}_") for c in node], part.alias("_part"))
         same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}_")) for c in node])
         tree = tree.join(parts, same).drop(*[f"_{c}_" for c in node], "_budget").withColumnRenamed("_part", "_budget")
-    return tree.withColumnRenamed("_budget", "budget")
+    return tree.drop("_usable").withColumnRenamed("_budget", "budget")
 
 
 def _order(epoch: Column, seed: int) -> Column:
@@ -93,7 +102,7 @@ def mix_sources(docs: DataFrame, levels: dict[str, str], weights: dict[str, dict
 
     ``levels`` names the tree's levels from the top with an SQL expression
     for each; ``weights`` gives relative weights per level and value (1 where
-    absent).  The whole budget is ``share`` times the tokens of ``docs``.  Returns the
+    absent; 0 leaves a value out).  The whole budget is ``share`` times the tokens of ``docs``.  Returns the
     columns of ``docs`` and ``epoch``: a document stands once for each epoch in
     which its leaf reads it, at most ``max_epochs`` times.  A leaf exceeds its
     budget by less than its last document.  NULL is a value like any other in
@@ -107,9 +116,10 @@ def mix_sources(docs: DataFrame, levels: dict[str, str], weights: dict[str, dict
     narrow = stage(placed.select(*names, "doc_id", "tokens"), "mix")
     leaves = stage(narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "leaves")
     total = F.lit(share * (leaves.agg(F.sum("tokens")).first()[0] or 0))
-    given = leaf_budgets(leaves, names, {own: weights.get(name, {}) for own, name in zip(names, levels)},
-                         total, max_epochs)
-    whole = F.when(F.col("tokens") > 0, F.floor(F.round(F.col("budget")) / F.col("tokens"))).otherwise(F.lit(1))
+    own_weights = {own: weights.get(name, {}) for own, name in zip(names, levels)}
+    given = leaf_budgets(leaves, names, own_weights, total, max_epochs)
+    whole = F.when(F.col("tokens") > 0, F.floor(F.round(F.col("budget")) / F.col("tokens"))).otherwise(
+        F.when(_left_out(names, own_weights), F.lit(0)).otherwise(F.lit(1)))
     plan = stage(given.withColumn("full", whole.cast("long"))
                  .withColumn("rest", (F.round("budget") - F.col("full") * F.col("tokens")).cast("long"))
                  .select(*[F.col(c).alias(f"{c}_") for c in names], "full", "rest"), "plan")
