@@ -8,6 +8,7 @@ slots beyond it move.  All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,18 @@ def first_map(spark: SparkSession, shards: int, slots: int = SLOTS) -> DataFrame
                                      (F.col("id") % shards).cast("int").alias("shard"))
 
 
+def latest_map(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest slot map in a folder of versions; None if the folder holds none."""
+    try:
+        versions = spark.read.parquet(folder)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).select("version", "virtual_slot", "shard")
+
+
 def rebalance(current: DataFrame, loads: DataFrame, shards: int) -> DataFrame:
     """The next version of a slot map, with nearly equal bytes in each of ``shards`` shards.
 
@@ -53,26 +66,32 @@ def rebalance(current: DataFrame, loads: DataFrame, shards: int) -> DataFrame:
             .select("version", "slot.virtual_slot", "slot.shard"))
 
 
-def assign_shards(docs: DataFrame, shards: int = 8, slots: int = SLOTS, current: DataFrame | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 8, slots: int = SLOTS, maps: str | None = None) -> DataFrame:
     """Place every document in a shard, with near-equal bytes per shard.
 
     Takes doc_id and text.  Returns one row per input row: doc_id, size (UTF-8
     bytes of the text plus 1), text_crc32 (unsigned), virtual_slot, shard and
-    slot, the row's position in its shard, gapless from 0.  ``current`` is an
-    earlier slot map to edit; without one, slots start dealt in turn.  The new
-    version is written to the shared folder.  NULL counts as an empty text.  A
+    slot, the row's position in its shard, gapless from 0.  ``maps`` is a
+    folder of slot maps: the newest is edited, keeps its number of slots, and the
+    result is added as the next version.  In an empty or missing folder, slots start
+    dealt in turn.  Without ``maps``, the map serves this run only.  NULL counts as an empty text.  A
     row hashes by its doc_id and text, so copies under different ids and rows
     without an id spread over the slots; fully equal rows share a slot.
     """
+    spark = docs.sparkSession
+    versions = maps or scratch_dir(spark, "slot-map")
+    current = latest_map(spark, versions)
+    if current is None:
+        current = first_map(spark, shards, slots)
+    else:
+        slots = current.count()
     text = F.coalesce("text", F.lit(""))
     rows = stage(docs.select(
         "doc_id", (text_bytes() + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
         .withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(slots)).cast("int")), "slots")
     loads = stage(rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), "loads")
-    spark = docs.sparkSession
-    versions = scratch_dir(spark, "slot-map")
-    rebalance(current or first_map(spark, shards, slots), loads, shards).write.partitionBy("version").parquet(versions)
-    slot_map = spark.read.parquet(versions)
+    rebalance(current, loads, shards).write.mode("append").partitionBy("version").parquet(versions)
+    slot_map = latest_map(spark, versions)
     earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = (loads.join(slot_map, "virtual_slot")
               .select("virtual_slot", "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")))

@@ -19,6 +19,15 @@ def test_shortage_goes_to_siblings_first(spark):
     assert {r.leaf: round(r.budget) for r in got.collect()} == {"x": 10, "y": 240, "z": 50}
 
 
+def test_a_weight_of_zero_leaves_a_source_out(spark, make_docs):
+    leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 100), ("b", "x", 50), ("c", "z", 500)], "top string, leaf string, tokens long")
+    got = mixing.leaf_budgets(leaves, ["top", "leaf"], {"leaf": {"x": 0.0}}, F.lit(300), 1)
+    assert {(r.top, r.leaf): round(r.budget) for r in got.collect()} == {("a", "x"): 0, ("a", "y"): 100, ("b", "x"): 0, ("c", "z"): 200}
+    docs = make_docs([(i, prose(i, 20) if i % 4 else None) for i in range(40)])  # src0 holds no words at all
+    rows = mixing.mix_sources(docs, {"source": "source"}, {"source": {"src0": 0.0, "src5": 0}}).collect()
+    assert {r.source for r in rows} == {"src10", "src15"}
+
+
 def test_each_leaf_reads_its_budget(make_docs):
     docs = make_docs([(i, prose(i, 20 + i % 7)) for i in range(300)])
     words = {i: 20 + i % 7 for i in range(300)}
@@ -50,6 +59,18 @@ def test_shards_are_balanced_and_gapless(make_docs, shards):
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
 
 
+def test_the_slot_map_is_found_again(spark, make_docs, tmp_path):
+    maps = str(tmp_path / "maps")
+    docs = [(i, prose(i, 30)) for i in range(300)]
+    first = {r.doc_id: r.shard for r in sharding.assign_shards(make_docs(docs), 4, slots=64, maps=maps).collect()}
+    again = {r.doc_id: r.shard for r in sharding.assign_shards(make_docs(docs), 4, maps=maps).collect()}
+    assert first == again
+    grown = sharding.assign_shards(make_docs(docs + [(1000, prose(1, 400))]), 4, maps=maps).collect()
+    moved = sum(first[r.doc_id] != r.shard for r in grown if r.doc_id in first)
+    assert moved < 60
+    assert sharding.latest_map(spark, maps).agg(F.max("version"), F.count("*")).first()[:] == (3, 64)
+
+
 def test_rebalancing_moves_only_the_excess(spark):
     current = sharding.first_map(spark, 2, slots=8)
     loads = spark.createDataFrame([(i, 30 if i == 0 else 10) for i in range(8)], "virtual_slot int, bytes long")
