@@ -2,7 +2,7 @@
 
 A rolling hash over every five consecutive words of a document is joined with
 those of the benchmark items.  Each document and item that share one are then
-tiled: the longest common run of words is marked, then the longest run outside
+tiled, unless those runs cover too little of the item: the longest common run of words is marked, then the longest run outside
 the marked words, and so on.  The share of an item covered by tiles also finds
 passages whose parts were reordered.
 """
@@ -107,19 +107,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, l
                     [batch.column(0).take(pa.array(row[hit])), pa.array(at[hit]), pa.array(found[hit].view(np.int64))],
                     ["doc_id", "doc_at", "seed"])
 
-    def cover(table: pa.Table) -> pa.Table:
-        tiles = tile(table.column("doc_at").to_numpy(), table.column("item_at").to_numpy(), length)
-        size = table.column("n_words")[0].as_py()
-        n = sum(min(t[2], size) for t in tiles)
-        return pa.table({
-            "doc_id": table.column("doc_id")[:1], "item_id": table.column("item_id")[:1], "n_words": [size],
-            "n_covered": [n], "coverage": [n / size],
-            "tiles": pa.array([[{"doc_at": d, "item_at": i, "words": min(w, size)} for d, i, w in tiles]],
-                              pa.list_(pa.struct([("doc_at", pa.int64()), ("item_at", pa.int64()), ("words", pa.int64())])))})
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile_type = pa.list_(pa.struct([("doc_at", pa.int64()), ("item_at", pa.int64()), ("words", pa.int64())]))
+        for batch in batches:
+            sizes, covered, found = batch.column(2).to_pylist(), [], []
+            for size, doc_at, item_at in zip(sizes, batch.column(3), batch.column(4)):
+                tiles = tile(doc_at.values.to_numpy(), item_at.values.to_numpy(), length)
+                covered.append(sum(min(words, size) for _, _, words in tiles))
+                found.append([{"doc_at": d, "item_at": i, "words": min(words, size)} for d, i, words in tiles])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(covered, pa.int64()),
+                 pa.array([n / size for n, size in zip(covered, sizes)], pa.float64()), pa.array(found, tile_type)],
+                ["doc_id", "item_id", "n_words", "n_covered", "coverage", "tiles"])
 
     found = (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
              .mapInArrow(doc_seeds, "doc_id long, doc_at long, seed long"))
-    return (found.join(items, "seed").groupBy("doc_id", "item_id").applyInArrow(
+    shared = (found.join(items, "seed").groupBy("doc_id", "item_id")
+              .agg(F.max("n_words").alias("n_words"), F.collect_list(F.struct("doc_at", "item_at")).alias("places")))
+    # Tiles lie within the shared runs, so these bound what tiles can cover.
+    within = F.array_distinct(F.flatten(F.transform(
+        F.array_distinct("places.item_at"), lambda at: F.sequence(at, at + (length - 1)))))
+    return (shared.where(F.size(within) >= coverage * F.col("n_words"))
+            .select("doc_id", "item_id", "n_words", "places.doc_at", "places.item_at").mapInArrow(
         cover, "doc_id long, item_id long, n_words long, n_covered long, coverage double, "
                "tiles array<struct<doc_at:long,item_at:long,words:long>>").where(F.col("coverage") >= coverage))
 

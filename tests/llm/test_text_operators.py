@@ -38,6 +38,14 @@ def test_reordered_benchmark_passages_are_found(spark, make_docs):
     assert got == {(1, 7): 40, (2, 7): 40}
 
 
+def test_stock_phrases_shared_with_many_items_are_not_tiled(spark, make_docs):
+    phrase = "all of this is of course only one way to see it"
+    items = [(i, f"{prose(i, 20)} {phrase} {prose(50 + i, 20)}") for i in range(40)]
+    docs = make_docs([(i, f"{prose(100 + i, 30)} {phrase} {prose(3000 + i, 30)}") for i in range(2000)] + [(5000, items[3][1])])
+    got = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.coverage) for r in got] == [(5000, 3, 1.0)]
+
+
 def test_repeated_passages_stay_once(make_docs):
     passage = prose(9, 60)
     docs = {i: f"{prose(20 + i, 50)}\n{passage}\n{prose(40 + i, 50)}" for i in range(4)} | {5: prose(60, 200)}
