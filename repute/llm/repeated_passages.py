@@ -1,12 +1,11 @@
 """Removal of passages that repeat across or within documents, wherever they begin and end.
 
-A repeated passage is a run of at least thirty words that stands more than once.
-Every word of it lies in a window of thirty words that repeats, so equal windows
-find it from its first word to its last.  To spare most windows the comparison,
-each has a seed: the half of its length that has the smallest hash.  Equal
-windows have equal seeds, and few seeds cover many windows.  Seeds are
-compared over the whole corpus first, then only the windows around those that
-repeat.  Words covered by any occurrence but the first are removed.
+Every run of consecutive sentences with a few words is hashed and compared over
+the whole corpus.  Runs that stand more than once mark the places where a
+repeated passage may lie.  Its first and last words can stand inside sentences,
+so windows of thirty words are then compared from the sentence before each such
+run to the sentences after it.  Words covered by any occurrence but the first
+are removed.
 """
 
 from __future__ import annotations
@@ -22,10 +21,12 @@ from repute.llm.tables import read_table
 from repute.llm.words import U64, powers, hashes, mix, spans, text_chunks
 from repute.session import stage
 
-WORDS = 30  # the least that a passage holds
+WORDS = 30       # the least that a passage holds
+RUN = 6          # the least that a run of sentences holds
+LONG, CUT = 20, 4  # sentences of more words are also cut after one word in four, so that parts of them are found
 
 
-def runs(sums: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
+def runs(sums: np.ndarray, first: np.ndarray, length: int | np.ndarray) -> np.ndarray:
     """Hashes of the runs of ``length`` words that begin at ``first``, given the running sums of weighted words."""
     down = powers(max(21, len(sums).bit_length()))[1]
     return mix((sums[first + length] - sums[first]) * down[first])
@@ -37,72 +38,83 @@ def running_sums(words: np.ndarray) -> np.ndarray:
     return np.append(U64(0), np.cumsum(words * up[:len(words)], dtype=U64))
 
 
-def least_of(values: np.ndarray, size: int) -> np.ndarray:
-    """The smallest of every ``size`` consecutive values."""
-    width = 1
-    while width < size:
-        step = min(width, size - width)
-        values = np.minimum(values[:-step], values[step:])
-        width += step
-    return values
-
-
-def seed_places(sums: np.ndarray, row: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions and hashes of the seeds of all windows; ``row`` holds each word's text in ascending order."""
-    half = (words + 1) // 2
-    n_windows = len(row) - words + 1
-    if n_windows < 1:
-        return np.empty(0, np.int64), np.empty(0, U64)
-    found = runs(sums, np.arange(len(row) - half + 1), half)
-    least = least_of(found, words - half + 1)
-    inside = row[:n_windows] == row[words - 1:]
-    chosen = np.zeros(len(found), bool)
-    for i in range(words - half + 1):
-        chosen[i:i + n_windows] |= inside & (found[i:i + n_windows] == least)
-    at = np.flatnonzero(chosen)
-    return at, found[at]
-
-
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per group of rows: its first row, the running sums, each word's row in the group, and each row's first word."""
-    for top, data, offsets in text_chunks(batch.column(1)):
-        start, end = spans(data, offsets)
-        row = np.searchsorted(offsets, start, "right") - 1
-        yield top, running_sums(hashes(data, start, end)), row, np.searchsorted(row, np.arange(len(offsets) - 1))
+class Texts:
+    """The words and sentences of some whole texts.
 
+    ``row`` holds each word's text and ``first`` each text's first word, with the
+    number of words at the end.  ``starts`` holds the first word of each sentence,
+    with the number of words at the end, and ``after`` the sentence after the
+    shortest run of at least ``RUN`` words that begins with each one.
+    """
 
-def _seeds(docs: DataFrame, words: int) -> DataFrame:
-    """The seeds of every document with their word positions."""
+    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        start, end = spans(data, offsets)
+        words = hashes(data, start, end)
+        self.sums = running_sums(words)
+        self.row = np.searchsorted(offsets, start, "right") - 1
+        self.first = np.searchsorted(self.row, np.arange(len(offsets)))
+        lines = np.cumsum(data == 10)
+        ends = np.isin(data[end - 1], np.frombuffer(b".!?", np.uint8))
+        ends[:-1] |= (lines[start[1:]] > lines[end[:-1] - 1]) | (self.row[1:] != self.row[:-1])
+        ends[-1:] = True
+        size = np.diff(np.flatnonzero(ends), prepend=-1)
+        ends |= (np.repeat(size, size) > LONG) & (words % U64(CUT) == 0)
+        self.starts = np.append(0, np.flatnonzero(ends) + 1)
+        self.after = np.searchsorted(self.starts, self.starts + RUN).clip(max=len(self.starts) - 1)
+
+    def sentence_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """First words and hashes of the shortest runs of at least ``RUN`` words, one for each sentence that begins one."""
+        at, stop = self.starts[:-1], self.starts[self.after[:-1]]
+        whole = stop - at >= RUN
+        at, stop = at[whole], stop[whole]
+        inside = self.row[at] == self.row[stop - 1]
+        at, stop = at[inside], stop[inside]
+        return at, runs(self.sums, at, stop - at)
+
+    def windows_near(self, at: np.ndarray, words: int) -> np.ndarray:
+        """First words of the windows around the sentence runs that begin at some words."""
+        sentence = np.searchsorted(self.starts, at)
+        low, high = self.first[self.row[at]], self.first[self.row[at] + 1]
+        near = np.zeros(len(self.row) + 1, np.int64)
+        np.add.at(near, np.maximum(self.starts[np.maximum(sentence - 1, 0)], low), 1)
+        # A passage may go on after its last whole run with fewer words than a run, and a part of a sentence.
+        np.add.at(near, np.minimum(self.starts[self.after[self.after[sentence]]], high), -1)
+        held = np.append(0, np.cumsum(np.cumsum(near[:-1]) > 0))
+        found = np.flatnonzero(held[words:] - held[:-words] == words)
+        return found[self.row[found] == self.row[found + words - 1]]
+
+
+def _places(batch: pa.RecordBatch, top: int, texts: Texts, at: np.ndarray, found: np.ndarray, key: str) -> pa.RecordBatch:
+    """Hashes of words with their documents and places in them."""
+    row = texts.row[at]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found.view(np.int64)), batch.column(0).take(pa.array(top + row)),
+         pa.array((at - texts.first[row]).astype(np.int32))], [key, "doc_id", "at"])
+
+
+def _sentence_runs(docs: DataFrame) -> DataFrame:
+    """The sentence runs of every document with their word positions."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for top, sums, row, first in _texts(batch):
-                at, found = seed_places(sums, row, words)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), batch.column(0).take(pa.array(top + row[at])),
-                     pa.array((at - first[row[at]]).astype(np.int32))], ["seed", "doc_id", "at"])
+            for top, data, offsets in text_chunks(batch.column(1)):
+                texts = Texts(data, offsets)
+                yield _places(batch, top, texts, *texts.sentence_runs(), "run")
 
-    return docs.mapInArrow(find, "seed long, doc_id long, at int")
+    return docs.mapInArrow(find, "run long, doc_id long, at int")
 
 
 def _windows(docs: DataFrame, words: int) -> DataFrame:
-    """The windows around the seeds listed in the column ``seeds``, with their word positions."""
-    before = words - (words + 1) // 2  # how far a window may begin before its seed
-
+    """The windows around the sentence runs listed in the column ``runs``, with their word positions."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(2)
             cuts, places = lists.offsets.to_numpy(), lists.values.to_numpy()
-            for top, sums, row, first in _texts(batch):
-                own = np.repeat(np.arange(len(first)), np.diff(cuts[top:top + len(first) + 1]))
-                seed = places[cuts[top]:cuts[top + len(first)]] + first[own]
-                near = np.zeros(len(row) + 1, np.int64)
-                np.add.at(near, np.minimum(np.maximum(seed - before, first[own]), len(row)), 1)
-                np.add.at(near, np.minimum(seed + 1, len(row)), -1)
-                at = np.flatnonzero(np.cumsum(near)[:max(len(row) - words + 1, 0)])
-                at = at[row[at] == row[at + words - 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs(sums, at, words).view(np.int64)), batch.column(0).take(pa.array(top + row[at])),
-                     pa.array((at - first[row[at]]).astype(np.int32))], ["span", "doc_id", "at"])
+            for top, data, offsets in text_chunks(batch.column(1)):
+                texts, n = Texts(data, offsets), len(offsets) - 1
+                own = np.repeat(np.arange(n), np.diff(cuts[top:top + n + 1]))
+                seeds = places[cuts[top]:cuts[top + n]] + texts.first[own]
+                at = texts.windows_near(seeds[seeds < texts.first[own + 1]], words)
+                yield _places(batch, top, texts, at, runs(texts.sums, at, words), "span")
 
     return docs.mapInArrow(find, "span long, doc_id long, at int")
 
@@ -143,8 +155,8 @@ def remove_repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
         often = stage(found.groupBy(key).agg(F.count("*").alias("n"), *first).where("n > 1").drop("n"), f"repeated-{key}s")
         return found.join(often, key)
 
-    seeds = repeated(stage(_seeds(texts, words), "seeds"), "seed").groupBy("doc_id").agg(F.collect_list("at").alias("seeds"))
-    windows = stage(_windows(texts.join(seeds, "doc_id"), words), "windows")
+    near = repeated(stage(_sentence_runs(texts), "runs"), "run").groupBy("doc_id").agg(F.collect_list("at").alias("runs"))
+    windows = stage(_windows(texts.join(near, "doc_id"), words), "windows")
     covered = (repeated(windows, "span", F.min(place).alias("first")).where(place > F.col("first"))
                .groupBy("doc_id").agg(F.collect_list("at").alias("windows"),
                                       F.collect_set("first.doc_id").alias("first_doc_ids")))

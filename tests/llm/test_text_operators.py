@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import textwrap
 import zlib
 
@@ -65,6 +66,30 @@ def test_repeats_that_begin_and_end_inside_sentences_go_word_for_word(make_docs)
     assert [(r.doc_id, r.text) for r in rows] == [(1, docs[1].replace(passage, ""))]
 
 
+def test_repeats_equal_a_word_by_word_search(make_docs):
+    rng, shared = random.Random(4), [prose(500 + i, 70 + 20 * i).split() for i in range(6)]
+    shared[5] = [word.strip(".") for word in shared[5]]  # no sentence ends in it
+    texts = {}
+    for i in range(60):
+        words = prose(i, 60).split()
+        for passage in rng.sample(shared, 2):
+            a, b = rng.randrange(10), rng.randrange(len(passage) - 10, len(passage))
+            words[rng.randrange(len(words)):0] = passage[a:b]
+        texts[i] = " ".join(words)
+    texts[60] = texts[7]
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        words, gone = text.split(), set()
+        for at in range(len(words) - 29):
+            window = tuple(words[at:at + 30])
+            gone |= set(range(at, at + 30)) if window in seen else set()
+            seen.add(window)
+        if gone:
+            expected[i] = [word for at, word in enumerate(words) if at not in gone]
+    rows = repeated_passages.remove_repeated_passages(make_docs(texts.items())).collect()
+    assert {r.doc_id: r.text.split() for r in rows} == expected
+
+
 def test_licences_match_in_any_layout(spark, make_docs):
     text = (licences.TEXTS / "MIT.txt").read_text()
     other = text.replace("<year> <copyright holders>", "2020 Made-up Person").replace("sublicense", "sub-licence").upper().replace("\n", "\r\n\n")
