@@ -3,8 +3,8 @@
 Every run of consecutive sentences with a few words is hashed and compared over
 the whole corpus.  Runs that stand more than once mark the places where a
 repeated passage may lie.  Its first and last words can stand inside sentences,
-so windows of thirty words are then compared from the sentence before each such
-run to the sentences after it.  Words covered by any occurrence but the first
+so windows of thirty words are then compared from the sentences before each such
+run to those after it.  Words covered by any occurrence but the first
 are removed.
 """
 
@@ -23,7 +23,8 @@ from repute.session import stage
 
 WORDS = 30       # the least that a passage holds
 RUN = 6          # the least that a run of sentences holds
-LONG, CUT = 20, 4  # sentences of more words are also cut after one word in four, so that parts of them are found
+SHORT = 4        # sentences of fewer words go with the next one
+LONG, CUT = 20, 10  # sentences of more words are also cut after one word in ten, so that parts of them are found
 
 
 def runs(sums: np.ndarray, first: np.ndarray, length: int | np.ndarray) -> np.ndarray:
@@ -58,6 +59,9 @@ class Texts:
         ends[:-1] |= (lines[start[1:]] > lines[end[:-1] - 1]) | (self.row[1:] != self.row[:-1])
         ends[-1:] = True
         size = np.diff(np.flatnonzero(ends), prepend=-1)
+        last = np.append(self.row[1:] != self.row[:-1], True)[:len(ends)]
+        ends &= (np.repeat(size, size) >= SHORT) | last
+        size = np.diff(np.flatnonzero(ends), prepend=-1)
         ends |= (np.repeat(size, size) > LONG) & (words % U64(CUT) == 0)
         self.starts = np.append(0, np.flatnonzero(ends) + 1)
         self.after = np.searchsorted(self.starts, self.starts + RUN).clip(max=len(self.starts) - 1)
@@ -76,7 +80,8 @@ class Texts:
         sentence = np.searchsorted(self.starts, at)
         low, high = self.first[self.row[at]], self.first[self.row[at] + 1]
         near = np.zeros(len(self.row) + 1, np.int64)
-        np.add.at(near, np.maximum(self.starts[np.maximum(sentence - 1, 0)], low), 1)
+        # What stands before a passage can change how its first sentence is cut, so two sentences count.
+        np.add.at(near, np.maximum(self.starts[np.maximum(sentence - 2, 0)], low), 1)
         # A passage may go on after its last whole run with fewer words than a run, and a part of a sentence.
         np.add.at(near, np.minimum(self.starts[self.after[self.after[sentence]]], high), -1)
         held = np.append(0, np.cumsum(np.cumsum(near[:-1]) > 0))
