@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from repute.llm.tables import read_table
 from repute.llm.words import U64, powers, hashes, mix, spans, text_chunks
-from repute.session import stage
+from repute.session import short_stage, stage
 
 WORDS = 30       # the least that a passage holds
 RUN = 6          # the least that a run of sentences holds
@@ -80,8 +80,8 @@ class Texts:
         sentence = np.searchsorted(self.starts, at)
         low, high = self.first[self.row[at]], self.first[self.row[at] + 1]
         near = np.zeros(len(self.row) + 1, np.int64)
-        # What stands before a passage can change how its first sentence is cut, so two sentences count.
-        np.add.at(near, np.maximum(self.starts[np.maximum(sentence - 2, 0)], low), 1)
+        # A short sentence before a passage's first whole one goes with it in some texts only.
+        np.add.at(near, np.maximum(self.starts[np.maximum(sentence - 1, 0)] - SHORT, low), 1)
         # A passage may go on after its last whole run with fewer words than a run, and a part of a sentence.
         np.add.at(near, np.minimum(self.starts[self.after[self.after[sentence]]], high), -1)
         held = np.append(0, np.cumsum(np.cumsum(near[:-1]) > 0))
@@ -160,8 +160,9 @@ def remove_repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
         often = stage(found.groupBy(key).agg(F.count("*").alias("n"), *first).where("n > 1").drop("n"), f"repeated-{key}s")
         return found.join(often, key)
 
-    near = repeated(stage(_sentence_runs(texts), "runs"), "run").groupBy("doc_id").agg(F.collect_list("at").alias("runs"))
-    windows = stage(_windows(texts.join(near, "doc_id"), words), "windows")
+    with short_stage(_sentence_runs(texts), "runs") as found:
+        near = repeated(found, "run").groupBy("doc_id").agg(F.collect_list("at").alias("runs"))
+        windows = stage(_windows(texts.join(near, "doc_id"), words), "windows")
     covered = (repeated(windows, "span", F.min(place).alias("first")).where(place > F.col("first"))
                .groupBy("doc_id").agg(F.collect_list("at").alias("windows"),
                                       F.collect_set("first.doc_id").alias("first_doc_ids")))
