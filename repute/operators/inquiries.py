@@ -26,7 +26,8 @@ def misspelled_tags(messages: DataFrame, users: DataFrame, threads: DataFrame) -
     Names one character apart (inserted, removed or replaced) agree once a
     character is left out of one or both, so they meet in an equality join on
     such shortened names and only these pairs are compared.  Names too long
-    for any user are not looked up.
+    for any user are not looked up.  There are a dozen shortened names per user,
+    which Spark's size estimate leaves out, so their join is shuffled by request.
     """
     known = users.select(F.col("user_key").alias("suggestion"))
     tags = (open_trade_posts(messages, users, threads)
@@ -36,7 +37,7 @@ def misspelled_tags(messages: DataFrame, users: DataFrame, threads: DataFrame) -
     longest = known.agg(F.max(F.length("suggestion"))).scalar()
     unknown = tags.select("tagged").distinct().filter(F.length("tagged") <= longest + 1)
     near = (unknown.withColumn("shortened", F.explode(_one_left_out("tagged")))
-            .join(known.withColumn("shortened", F.explode(_one_left_out("suggestion"))), "shortened")
+            .join(known.withColumn("shortened", F.explode(_one_left_out("suggestion"))).hint("merge"), "shortened")
             .filter(F.levenshtein("tagged", "suggestion", 1) == 1)
             .select("tagged", "suggestion").distinct())
     return (tags.join(near, "tagged").filter(F.col("suggestion") != F.col("poster"))

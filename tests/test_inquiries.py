@@ -39,6 +39,13 @@ def test_misspelled_tags_equal_all_pairs(spark):
     assert sorted((r["message_id"], r["tagged"], r["suggestion"]) for r in found) == sorted(expected)
 
 
+def test_shortened_names_are_not_broadcast(spark, sf001):
+    """There are many more of them than of users, so they must not pass through one process."""
+    plan = reports.misspelled_tags(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [shortened#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins), plan
+
+
 def test_versions_do_not_depend_on_arrival(spark):
     def fetch(key, day, body):
         return (key, "t1_p", "a", body, 1.0, 1, DAY + dt.timedelta(days=day))
