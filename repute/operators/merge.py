@@ -17,6 +17,7 @@ from ..functions import text as tx
 from ..sources.dumps import comment_levels, parse_dumps, valid_dumps
 
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
+HIT_BITS = 1 << 25  # of the bitmap of changed messages; half a million words at most
 
 
 def dump_comments(thread_dumps: DataFrame, threads: DataFrame, keep=None) -> DataFrame:
@@ -80,16 +81,36 @@ def _sources(comments: DataFrame | None, replies: DataFrame | None) -> DataFrame
     return (d or r).withColumn("r" if d else "d", F.lit(None).cast((d or r).schema[1].dataType))
 
 
+def _split_by_hits(messages: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Messages that winners may change, and those that none does.
+
+    Ids set bits of a bitmap by their hash.  Its size is bounded, so it can be
+    broadcast whatever the number of winners; the few other messages whose
+    bits are set as well end in the first part.
+    """
+    def bit(name: str) -> Column:
+        return F.pmod(F.xxhash64("message_id"), F.lit(HIT_BITS)).alias(name)
+
+    word, place = F.shiftright("_bit", 6).alias("_word"), (F.col("_bit") % 64).cast("int")
+    words = (winners.select(bit("_bit")).groupBy(word)
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_bits")))
+    marked = (messages.withColumn("_bit", bit("_bit")).withColumn("_word", word)
+              .join(F.broadcast(words), "_word", "left"))
+    hit = F.coalesce(F.getbit("_bits", place), F.lit(0)) == 1
+    return marked.filter(hit).select(*messages.columns), marked.filter(~hit).select(*messages.columns)
+
+
 def merge_messages(messages: DataFrame, comments: DataFrame | None = None,
                    replies: DataFrame | None = None) -> DataFrame:
     """Stored messages brought up to date from winning dump comments, winning replies or both.
 
     The body comes from whichever was fetched later, the reply on a tie.  Time
     and author come from the reply; without one a stored message keeps its own.
-    Parent, thread and payload of a stored message stay.  The stored table is
-    only joined with the winners, so a small batch is broadcast to it.
+    Parent, thread and payload of a stored message stay.  Only messages that the
+    winners may change are joined with them; all others pass without a shuffle.
     """
     w = _sources(comments, replies)
+    messages, untouched = _split_by_hits(messages.select(*schemas.MESSAGE_COLUMNS), w)
     d, r = F.col("d").isNotNull(), F.col("r").isNotNull()
     newer = d & (~r | F.coalesce(F.col("d.fetched_at") > F.col("r.fetched_at"), F.lit(False)))
     body = F.when(newer, F.col("d.body")).when(r, F.col("r.body"))
@@ -109,7 +130,7 @@ def merge_messages(messages: DataFrame, comments: DataFrame | None = None,
         placed("thread_id").alias("thread_id"), body.alias("body"), fresh("created", "d.created"),
         F.when(d, F.col("d")["raw_json"]).alias("raw_json") if comments is not None
         else F.lit(None).cast("string").alias("raw_json"))
-    return stored.unionByName(added)
+    return untouched.unionByName(stored).unionByName(added)
 
 
 def reply_users(users: DataFrame, winners: DataFrame) -> DataFrame:

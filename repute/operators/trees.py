@@ -7,14 +7,16 @@ depths, never to pairs of siblings.  Levels are checkpointed into the folder of
 ``spark.checkpoint.dir`` so a lost executor recomputes at most one level and
 the plan does not grow with depth.  A parent cycle is reported, not looped on.
 
-Membership in the stored set is tested with an inner join on the (unique)
-message id rather than a semi-join: the planner may then broadcast the small
-frontier and stream the stored ids, instead of shuffling every stored id at
-each level.
+The stored ids are shuffled once per walk and kept dealt out by the key that
+every level joins on, so a level moves its own rows only.  Membership in the
+stored set is tested with an inner join on the (unique) message id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,23 @@ def child_edges(messages: DataFrame) -> DataFrame:
             .select(F.col("message_id").alias("child_id"), "parent_id"))
 
 
+@contextmanager
+def _dealt_out(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The rows kept by partitions of ``key`` for the joins of one walk.
+
+    The number of partitions is given, since Spark would merge them otherwise,
+    and the rows are counted first, since it knows where they lie only then; in
+    both cases it would shuffle them again.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.repartition(partitions, key).persist()
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _settle(level: DataFrame) -> tuple[DataFrame, int]:
     """Materialise one level in the checkpoint folder and count its rows."""
     checkpoint_root(level.sparkSession)
@@ -63,17 +82,18 @@ def walk_down(messages: DataFrame, roots: DataFrame, keep=None,
                         F.lit(None).cast("string").alias("first_id")))
     levels = []
     depth = 0
-    while max_depth is None or depth < max_depth:
-        nxt = (frontier.join(edges, frontier.message_id == edges.parent_id, "inner")
-               .select("ancestor_id", F.col("child_id").alias("message_id"),
-                       (F.col("distance") + 1).alias("distance"),
-                       F.coalesce("first_id", "child_id").alias("first_id")))
-        nxt, n = _settle(nxt)
-        if n == 0:
-            break
-        levels.append(nxt)
-        frontier = nxt
-        depth += 1
+    with _dealt_out(edges, "parent_id") as edges:
+        while max_depth is None or depth < max_depth:
+            nxt = (frontier.join(edges, frontier.message_id == edges.parent_id, "inner")
+                   .select("ancestor_id", F.col("child_id").alias("message_id"),
+                           (F.col("distance") + 1).alias("distance"),
+                           F.coalesce("first_id", "child_id").alias("first_id")))
+            nxt, n = _settle(nxt)
+            if n == 0:
+                break
+            levels.append(nxt)
+            frontier = nxt
+            depth += 1
     if not levels:
         out = frontier.limit(0)
     else:
@@ -108,28 +128,22 @@ def marked_ancestors(messages: DataFrame, marked: DataFrame) -> DataFrame:
     messages touches only their ancestors, one level per step.
     """
     parents = messages.select(F.col("message_id").alias("node"), "parent_id")
-    stored = messages.select(F.col("message_id").alias("node"))
-    frontier = (marked.select(F.col("message_id").alias("node"))
-                .join(stored, "node", "inner").distinct())
     found = []
-    seen = 0
-    while True:
-        up = (frontier.join(parents, "node", "inner")
-              .filter(tx.is_reply("parent_id"))
-              .select(F.col("parent_id").alias("node"))
-              .join(stored, "node", "inner").distinct())
-        for f in found:
-            up = up.join(f, "node", "left_anti")
-        checkpoint_root(up.sparkSession)
-        up = up.checkpoint(eager=True)
-        n = up.count()
-        if n == 0:
-            break
-        seen += n
-        found.append(up)
-        frontier = up
+    with _dealt_out(parents, "node") as parents:
+        frontier = marked.select(F.col("message_id").alias("node")).join(parents, "node", "inner").distinct()
+        while True:
+            up = (frontier.filter(tx.is_reply("parent_id")).select(F.col("parent_id").alias("node"))
+                  .join(parents, "node", "inner").distinct())
+            for f in found:
+                up = up.join(f, "node", "left_anti")
+            checkpoint_root(up.sparkSession)
+            up = up.checkpoint(eager=True)
+            if up.isEmpty():
+                break
+            found.append(up.select("node"))
+            frontier = up
     if not found:
-        return frontier.limit(0).select(F.col("node").alias("message_id"))
+        return up.select(F.col("node").alias("message_id"))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
@@ -177,29 +191,27 @@ def ancestor_paths(messages: DataFrame, ids: DataFrame) -> DataFrame:
     again means that the parent pointers form a cycle.
     """
     parents = messages.select(F.col("message_id").alias("node"), "parent_id")
-    stored = messages.select(F.col("message_id").alias("node"))
-    start = ids.select("message_id").join(
-        stored.withColumnRenamed("node", "message_id"), "message_id", "inner")
-    frontier = start.select("message_id", F.col("message_id").alias("node"),
-                            F.lit(0).alias("distance"), F.col("message_id").alias("mark"))
-    levels = [frontier.drop("mark")]
-    while True:
-        up = (frontier.join(parents, "node", "inner").filter(tx.is_reply("parent_id"))
-              .select("message_id", F.col("parent_id").alias("node"),
-                      (F.col("distance") + 1).alias("distance"), "mark")
-              .join(stored, "node", "inner"))
-        checkpoint_root(up.sparkSession)
-        up = up.checkpoint(eager=True)
-        stats = up.agg(F.count(F.lit(1)).alias("n"),
-                       F.sum((F.col("node") == F.col("mark")).cast("int"))
-                       .alias("loops")).first()
-        if stats["loops"]:
-            raise CycleError("parent pointers form a cycle")
-        if stats["n"] == 0:
-            break
-        levels.append(up.drop("mark"))
-        at_power = F.col("distance").bitwiseAND(F.col("distance") - 1) == 0
-        frontier = up.withColumn("mark", F.when(at_power, F.col("node")).otherwise(F.col("mark")))
+    levels = []
+    with _dealt_out(parents, "node") as parents:
+        # Each row holds the parent of its node, which the next level looks up.
+        up = (ids.select("message_id", F.col("message_id").alias("node"), F.lit(0).alias("distance"),
+                         F.col("message_id").alias("mark")).join(parents, "node", "inner"))
+        while True:
+            checkpoint_root(up.sparkSession)
+            up = up.checkpoint(eager=True)
+            stats = up.agg(F.count(F.lit(1)).alias("n"),
+                           F.sum(((F.col("node") == F.col("mark")) & (F.col("distance") > 0)).cast("int"))
+                           .alias("loops")).first()
+            if stats["loops"]:
+                raise CycleError("parent pointers form a cycle")
+            levels.append(up.select("message_id", "node", "distance"))
+            if stats["n"] == 0:
+                break
+            at_power = (F.col("distance") > 0) & (F.col("distance").bitwiseAND(F.col("distance") - 1) == 0)
+            up = (up.filter(tx.is_reply("parent_id"))
+                  .select("message_id", F.col("parent_id").alias("node"), (F.col("distance") + 1).alias("distance"),
+                          F.when(at_power, F.col("node")).otherwise(F.col("mark")).alias("mark"))
+                  .join(parents, "node", "inner"))
     allp = levels[0]
     for lv in levels[1:]:
         allp = allp.unionByName(lv)

@@ -85,7 +85,7 @@ class TableStore:
         paths = {}
         for name, df in frames.items():
             path = f"{self.root}/{name}/batch={_safe(batch_id)}-{tag}"
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
             paths[name] = path
         return paths
 

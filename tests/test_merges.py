@@ -9,6 +9,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from repute import schemas
+from repute.operators import merge as mg
+from repute.operators import trees
 from repute.plans import ingest, ledger, reports
 from repute.sources.store import TableStore
 
@@ -128,3 +131,48 @@ def test_stale_flair(spark, data_root, folder):
     got = {r["user_key"]: (r["label_count"], r["trade_count"])
            for r in reports.stale_flair(spark, data_dir).collect()}
     assert want and got == want
+
+
+def test_messages_that_no_winner_changes_are_not_shuffled(spark, monkeypatch):
+    """With a bitmap of 64 bits most ids share bits with a winner's; the merged rows are the same."""
+    stored = spark.createDataFrame([(f"m{i}", None, "a", 1, f"body {i}", None, "{}") for i in range(300)], schemas.MESSAGES)
+    winners = spark.createDataFrame(
+        [(f"m{i}", None, "b", 1, f"new {i}", None, "[]", None) for i in range(290, 310)],
+        "message_id string, parent_id string, user_key string, thread_id long, body string, created timestamp_ntz, "
+        "raw_json string, fetched_at timestamp_ntz")
+    expected = sorted([(f"m{i}", "a" if i < 300 else "b", f"body {i}" if i < 290 else f"new {i}") for i in range(310)])
+    for bits in (mg.HIT_BITS, 64):
+        monkeypatch.setattr(mg, "HIT_BITS", bits)
+        merged = mg.merge_messages(stored, winners)
+        assert sorted((r["message_id"], r["user_key"], r["body"]) for r in merged.collect()) == expected
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mg.merge_messages(stored, winners)._jdf.queryExecution().sparkPlan()
+        assert plan.nodeName() == "Union"
+        assert "SortMergeJoin" not in plan.children().apply(0).toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_walk_shuffles_the_stored_ids_once(spark, monkeypatch):
+    """Each level joins the kept ids where they are."""
+    plans = []
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def noted(self, *args, **kwargs):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.enabled", "false")
+    try:
+        chain = spark.createDataFrame([(f"m{i}", f"m{i - 1}" if i else None, "a", 1, "", None, None) for i in range(5)],
+                                      schemas.MESSAGES)
+        found = trees.ancestor_paths(chain, chain.where("message_id = 'm4'").select("message_id")).collect()
+        assert found[0]["path"] == ["m4", "m3", "m2", "m1", "m0"]
+        assert len(plans) == 6 and all(plan.count("ENSURE_REQUIREMENTS") == 1 for plan in plans), plans
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.optimizer.runtime.bloomFilter.enabled")
