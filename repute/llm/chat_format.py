@@ -1,11 +1,9 @@
 """Chat conversations as training examples, one per assistant turn.
 
-Every assistant turn becomes an example of its own: all turns before it are
-its context, and only its text is trained.  The contexts of a conversation's
-examples are prefixes of one another, so the files hold each formatted turn
-once, with its place in the conversation's formatted text, and an example is
-the text up to the end of its reply.  The files so grow with the conversations
-and not with the square of their lengths; ``spell_out`` writes examples in full.
+Every assistant turn becomes an example of its own, written in full: all turns
+before it are its context, and only its text is trained.  Contexts of one
+conversation repeat each other, so the examples grow with the square of its
+length; they stand next to each other in the files, which compress well.
 """
 
 from __future__ import annotations
@@ -20,8 +18,7 @@ from repute.session import scratch_dir
 START, END = "<|im_start|>", "<|im_end|>\n"
 LINE_IN_ROLE = "<|line|>"
 REPLY = "assistant"
-SCHEMA = ("conv_id long, place long, example long, formatted string, start long, "
-          "loss_start long, loss_end long")
+SCHEMA = "conv_id long, example long, text string, place long, start long, loss_start long, loss_end long"
 
 
 def escape(text: Column) -> Column:
@@ -33,18 +30,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def format_examples(conversations: DataFrame) -> DataFrame:
-    """One row per turn, with the example that it closes or belongs to.
-
-    Takes conv_id, turn, role and text.  Turns follow each other by ``turn``
-    (NULL first), equal ones by role and the text's first 64 characters.  Returns
-    conv_id, ``place`` (from 0), ``example`` (from 0: the first one whose text holds the
-    turn), ``formatted``, ``start`` (code points of the conversation before the turn)
-    and, for assistant turns only, ``loss_start`` and ``loss_end``, between which
-    the conversation is trained.  The context of an assistant turn is the
-    conversation's text before its ``start``.  Turns after the last assistant turn
-    belong to an example that no reply closes yet.  NULL roles and texts count as
-    empty; repeated rows stay; rows without conv_id form one conversation.
+def format_turns(conversations: DataFrame) -> DataFrame:
+    """One row per turn: conv_id, its place (from 0), the example it closes or belongs to, its
+    ``formatted`` text, the ``start`` of that in the conversation and, for assistant turns, where its loss lies.
     """
     role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(LINE_IN_ROLE))
     head = F.concat(F.lit(START), role, F.lit("\n"))
@@ -62,36 +50,64 @@ def format_examples(conversations: DataFrame) -> DataFrame:
                          begin.alias("loss_start"), (begin + F.col("body")).alias("loss_end"))
 
 
+def format_examples(conversations: DataFrame) -> DataFrame:
+    """One row per assistant turn: all turns before it and the turn itself, formatted.
+
+    Takes conv_id, turn, role and text.  Turns follow each other by ``turn``
+    (NULL first), equal ones by role and the text's first 64 characters.  Returns
+    conv_id, ``example`` (from 0), its whole ``text``, and ``loss_start`` and ``loss_end``,
+    the code points between which it is trained.  What the example adds to the one
+    before it begins at ``start`` with the turn at ``place`` (from 0).  Turns after the last
+    assistant turn end in one more example, which no reply closes yet and nothing
+    trains.  NULL roles and texts count as empty; repeated rows stay; rows without
+    conv_id form one conversation.
+    """
+    turn = F.struct("place", "example", "start", "formatted", "loss_start", "loss_end")
+    whole = (format_turns(conversations).groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+             .select("conv_id", F.array_join("turns.formatted", "").alias("whole"),
+                     F.transform("turns", lambda t: t.dropFields("formatted")).alias("turns")))
+    # The first turn of each example tells where its own part begins, the last one where it ends.
+    firsts = F.filter("turns", lambda t, i: (i == 0) | (t["example"] != F.get("turns", i - 1)["example"]))
+    lasts = F.filter("turns", lambda t, i: (i == F.size("turns") - 1) | (t["example"] != F.get("turns", i + 1)["example"]))
+    spans = (whole.select("conv_id", "whole", F.explode(F.arrays_zip(firsts.alias("first"), lasts.alias("last"))).alias("span"))
+             .select("conv_id", "whole", "span.first.*", F.col("span.last.loss_start").alias("from"), F.col("span.last.loss_end").alias("to")))
+    closed = F.expr(f"substring(whole, 1, int(to) + {len(END)})")
+    return spans.select("conv_id", "example", F.when(F.col("to").isNotNull(), closed).otherwise(F.col("whole")).alias("text"),
+                        "place", "start", F.col("from").alias("loss_start"), F.col("to").alias("loss_end"))
+
+
 def write_examples(conversations: DataFrame, path: str) -> DataFrame:
-    """Write the formatted conversations as Parquet and return what the files hold."""
-    format_examples(conversations).write.parquet(path)
+    """Write the examples as Parquet and return what the files hold."""
+    format_examples(conversations).write.option("compression", "zstd").parquet(path)
     return conversations.sparkSession.read.schema(SCHEMA).parquet(path)
 
 
 def spell_out(written: DataFrame) -> DataFrame:
-    """Every example in full: conv_id, example, ``context`` and ``reply`` with its markers.
-
-    The result grows with the square of the conversations' lengths; select the
-    conversations first that are to be read.
-    """
-    replies = written.where("loss_start IS NOT NULL").select("conv_id", "example", F.col("place").alias("last"))
-    turns = written.select(F.col("conv_id").alias("_conv"), "place", "formatted")
-    before = F.array_sort(F.collect_list(F.when(F.col("place") < F.col("last"), F.struct("place", "formatted"))))
-    return (replies.join(turns, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("place") <= F.col("last")))
-            .groupBy("conv_id", "example")
-            .agg(F.array_join(F.transform(before, lambda turn: turn["formatted"]), "").alias("context"),
-                 F.max(F.when(F.col("place") == F.col("last"), F.col("formatted"))).alias("reply")))
+    """Every example with a reply as a pair: conv_id, example, ``context`` and ``reply`` with its markers."""
+    head = len(f"{START}{REPLY}\n")
+    return written.where("loss_start IS NOT NULL").select(
+        "conv_id", "example", F.expr(f"substring(text, 1, int(loss_start) - {head})").alias("context"),
+        F.expr(f"substring(text, int(loss_start) - {head} + 1)").alias("reply"))
 
 
 def read_turns(written: DataFrame) -> DataFrame:
-    """The turns as they were before formatting: conv_id, place, role, text and ``trained``, the text under the loss mask."""
-    inside = F.expr(f"substring(formatted, {len(START) + 1}, length(formatted) - {len(START) + len(END)})")
+    """The turns as they were before formatting: conv_id, place, role, text and ``trained``, the text under the loss mask.
+
+    Each is read from the first example that holds it.
+    """
+    masked = F.expr("substring(text, int(loss_start) + 1, int(loss_end - loss_start))")
+    # No text can hold a marker, so the turns are what stands between the markers.
+    pieces = F.split(F.expr(f"substring(text, int(start) + {len(START)} + 1)"), r"<\|im_start\|>")
+    turns = written.select("conv_id", "place", masked.alias("masked"), pieces.alias("pieces")).select(
+        "conv_id", "place", "masked", F.size("pieces").alias("n"), F.posexplode("pieces").alias("at", "piece"))
+    inside = F.expr(f"substring(piece, 1, length(piece) - {len(END)})")
     role = F.substring_index("inside", "\n", 1)
     text = F.expr("substring(inside, length(substring_index(inside, '\n', 1)) + 2)")
-    masked = F.expr("substring(formatted, loss_start - start + 1, loss_end - loss_start)")
-    return written.withColumn("inside", inside).select(
-        "conv_id", "place", unescape(F.replace(role, F.lit(LINE_IN_ROLE), F.lit("\n"))).alias("role"),
-        unescape(text).alias("text"), unescape(masked).alias("trained"), F.length("formatted").alias("n_formatted"))
+    return turns.withColumn("inside", inside).select(
+        "conv_id", (F.col("place") + F.col("at")).alias("place"),
+        unescape(F.replace(role, F.lit(LINE_IN_ROLE), F.lit("\n"))).alias("role"), unescape(text).alias("text"),
+        F.when(F.col("at") == F.col("n") - 1, unescape(F.col("masked"))).alias("trained"),
+        (F.length("piece") + len(START)).alias("n_formatted"))
 
 
 def conversation_digests(written: DataFrame) -> DataFrame:

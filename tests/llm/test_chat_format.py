@@ -50,14 +50,22 @@ def test_every_reply_is_an_example_with_all_turns_before_it(written):
 
 
 def test_loss_spans_point_into_the_conversation(written):
-    for conv, turns in itertools.groupby(written.orderBy("conv_id", "place").collect(), key=lambda r: r["conv_id"]):
-        turns = list(turns)
-        whole = "".join(t["formatted"] for t in turns)
-        for turn in turns:
-            assert whole[turn["start"]:].startswith(turn["formatted"])
-            if turn["loss_start"] is not None:
-                assert whole[:turn["loss_start"]].endswith("<|im_start|>assistant\n")
-                assert whole[turn["loss_end"]:].startswith("<|im_end|>\n")
+    for conv, examples in itertools.groupby(written.orderBy("conv_id", "example").collect(), key=lambda r: r["conv_id"]):
+        before = ""
+        for i, example in enumerate(examples):
+            text = example["text"]
+            assert example["example"] == i and text[:example["start"]] == before
+            assert text[example["start"]:].startswith("<|im_start|>") and text.endswith("<|im_end|>\n")
+            if example["loss_start"] is not None:
+                assert text[:example["loss_start"]].endswith("<|im_start|>assistant\n")
+                assert text[example["loss_end"]:] == "<|im_end|>\n"
+            before = text
+
+
+def test_each_written_example_holds_its_whole_context(written):
+    found = {(r["conv_id"], r["example"]): r["text"] for r in written.collect()}
+    turns = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in by_conversation()[1]]
+    assert [found[1, i] for i in range(3)] == ["".join(turns[:n]) for n in (3, 5, 6)]
 
 
 def test_digests(written):
