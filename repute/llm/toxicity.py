@@ -17,6 +17,7 @@ from functools import lru_cache
 from itertools import groupby
 from math import log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g
 EDGES = ".,;:!?\"'()[]{}|-_*#%&$<>«»“”‘’…¿¡"
 LETTERS = re.compile(r"[^\W\d_]+")
 REPEATED = re.compile(r"(.)\1\1")
-SPACED = re.compile(r"(?<!\S)[\w@$!](?:[ .*_-]{1,2}[\w@$!]){2,}(?!\w)")
+SPACED = re.compile(r"\s([\w@$!](?:[ .*_-]{1,2}[\w@$!]){2,})(?!\w)")  # the space lets the search skip from word to word
 
 
 def _slices(batches: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[pa.RecordBatch]:
@@ -95,7 +96,7 @@ def written_words(text: str) -> Counter[str]:
     """The words of a text as they stand, with their counts, and those spelled out letter by letter."""
     text = text.lower()
     words = Counter(text.split())
-    words.update(re.sub(r"[ .*_-]", "", found[0]) for found in SPACED.finditer(text))
+    words.update(re.sub(r"[ .*_-]", "", found[1]) for found in SPACED.finditer(f" {text}"))
     return words
 
 
@@ -107,13 +108,28 @@ def stems(word: str) -> set[str]:
 def entries(words: Counter[str], stems_of: Callable[[str], Collection[str]]) -> set[str]:
     """What the lexicon may hold of a text: its stems, and once more with a + those that it uses often."""
     found: Counter[str] = Counter()
-    for word, n in words.items():
-        for stem in stems_of(word):
+    for of_word, n in zip(map(stems_of, words), words.values()):
+        for stem in of_word:
             found[stem] += n
     often = max(OFTEN * words.total(), 2)
     return {*found, *(f"{stem}+" for stem, n in found.items() if n >= often)}
 
 
+def letter_triples(words: Counter[str]) -> pa.Table:
+    """How often each three letters follow each other in the words, with spaces for a word's edges: triple, n."""
+    runs = [(letters, n) for word, n in words.items() for letters in LETTERS.findall(word)]
+    codes = np.frombuffer("".join([f"  {letters} " for letters, _ in runs]).encode("utf-32-le"), np.uint32).astype(np.int64)
+    sizes = np.array([len(letters) + 3 for letters, _ in runs], np.int64)
+    begins = np.ones(len(codes), bool)  # the last two characters of a run begin no triple
+    ends = np.cumsum(sizes)
+    begins[ends - 1] = begins[ends - 2] = False
+    at = np.flatnonzero(begins)
+    found = pa.table({"code": codes[at] << 42 | codes[at + 1] << 21 | codes[at + 2],
+                      "n": np.repeat(np.array([n for _, n in runs], np.int64), sizes)[at]}).group_by("code").aggregate([("n", "sum")])
+    triples = [chr(code >> 42) + chr(code >> 21 & 0x1FFFFF) + chr(code & 0x1FFFFF) for code in found["code"].to_pylist()]
+    return pa.table({"triple": pa.array(triples, pa.string()), "n": found["n_sum"]})
+
+
 def character_model(docs: DataFrame) -> CharacterModel:
     """Counts of letter triples over all texts; the alphabet bounds their number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,14 +137,7 @@ def character_model(docs: DataFrame) -> CharacterModel:
             words: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
                 words.update((text or "").lower().split())
-            triples: Counter[str] = Counter()
-            for word, n in words.items():
-                for letters in LETTERS.findall(word):
-                    padded = f"  {letters} "
-                    for i in range(len(padded) - 2):
-                        triples[padded[i:i + 3]] += n
-            yield pa.RecordBatch.from_arrays([pa.array(list(triples), pa.string()), pa.array(list(triples.values()), pa.int64())],
-                                             ["triple", "n"])
+            yield from letter_triples(words).to_batches()
 
     counts = docs.select("text").mapInArrow(count, "triple string, n long").groupBy("triple").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "triple").limit(ALPHABET_SIZE ** 3 // 4)

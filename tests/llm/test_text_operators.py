@@ -6,6 +6,7 @@ import os
 import random
 import textwrap
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -168,3 +169,17 @@ def test_short_words_count_as_toxic(spark, make_docs):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
     got = {r.doc_id: r.predicted for r in toxicity.toxicity(make_docs(docs.items()), labels).collect()}
     assert all(got[i] == (i % 4 == 0) for i in range(200, 240))
+
+
+def test_letter_triples_equal_a_plain_count():
+    """Words are made up; marks and digits part a word, and letters may lie beyond 16 bits."""
+    words = Counter({"abab": 3, "é\U0001D400b": 2, "ab-1ab": 5, "12": 7, "a": 1})
+    plain = Counter()
+    for word, n in words.items():
+        for letters in toxicity.LETTERS.findall(word):
+            padded = f"  {letters} "
+            for i in range(len(padded) - 2):
+                plain[padded[i:i + 3]] += n
+    found = toxicity.letter_triples(words)
+    assert dict(zip(found["triple"].to_pylist(), found["n"].to_pylist())) == plain
+    assert toxicity.letter_triples(Counter()).num_rows == 0
